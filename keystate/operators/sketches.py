@@ -1,0 +1,77 @@
+"""Bounded-memory summaries of key frequencies.
+
+:func:`heavy_hitters` finds the keys holding at least a given share of a
+topic's records in one pass, with memory bounded by ``counters`` per task:
+each input partition keeps a Misra-Gries summary (a mergeable frequent-items
+sketch), the summaries are merged per topic, and each surviving counter
+underestimates its key's count by at most ``records / (counters + 1)``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keystate.session import ship_package
+
+SUMMARY_SCHEMA = "topic string, key binary, count bigint, records bigint"
+
+
+def _shrink(counts: pd.Series, counters: int) -> pd.Series:
+    """Misra-Gries reduction: keep at most ``counters`` keys, subtracting the
+    (counters+1)-th largest count from every key."""
+    if len(counts) <= counters:
+        return counts
+    cut = counts.nlargest(counters + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def _summaries(counters: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state: dict[str, pd.Series] = {}
+        totals: dict[str, int] = {}
+        for pdf in batches:
+            pdf = pdf[pdf["key"].notna()]
+            for topic, part in pdf.groupby("topic"):
+                vc = part["key"].map(bytes).value_counts()
+                merged = vc if topic not in state else state[topic].add(vc, fill_value=0)
+                state[topic] = _shrink(merged, counters)
+                totals[topic] = totals.get(topic, 0) + len(part)
+        for topic, counts in state.items():
+            yield pd.DataFrame(
+                {
+                    "topic": topic,
+                    "key": list(counts.index),
+                    "count": counts.values.astype("int64"),
+                    "records": [totals[topic] if i == 0 else 0 for i in range(len(counts))],
+                }
+            )
+            if len(counts) == 0:
+                yield pd.DataFrame({"topic": [topic], "key": [None], "count": [0], "records": [totals[topic]]})
+
+    return run
+
+
+def heavy_hitters(records: DataFrame, share: float, counters: int = 2000) -> DataFrame:
+    """Keys holding at least ``share`` of their topic's non-null-key records.
+
+    Returns ``topic, key (binary), est_records``.  ``est_records`` is the merged
+    Misra-Gries count, at most ``records / (counters + 1)`` below the true
+    count; keys are reported when the estimate reaches
+    ``share - 1/(counters+1)`` of the topic, so every key at ``share`` is found.
+    """
+    ship_package(records.sparkSession)
+    partial = records.select("topic", "key").mapInPandas(_summaries(counters), SUMMARY_SCHEMA)
+    merged = partial.groupBy("topic", "key").agg(F.sum("count").alias("est"), F.sum("records").alias("records"))
+    totals = merged.groupBy("topic").agg(F.sum("records").alias("n"))
+    slack = 1.0 / (counters + 1)
+    return (
+        merged.where(F.col("key").isNotNull())
+        .join(totals, "topic")
+        .where(F.col("est") >= (F.lit(share - slack) * F.col("n")))
+        .select("topic", "key", F.col("est").cast("bigint").alias("est_records"))
+    )

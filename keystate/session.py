@@ -9,12 +9,15 @@ it as the checkpoint folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 _LOCAL_ROOT: dict[int, str] = {}
+_SHIPPED: set[int] = set()
 
 
 def build_session(master: str = "local[*]", partitions: int = 8, app: str = "keystate") -> SparkSession:
@@ -28,6 +31,7 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "key
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
@@ -61,3 +65,26 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder name under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (like ``--py-files``).
+
+    Jobs that run pandas functions on executors call this once per session; the
+    package is zipped on the driver and distributed with ``addPyFile``.
+    """
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    zip_dir = tempfile.mkdtemp(prefix="keystate-pyfiles-")
+    zip_path = os.path.join(zip_dir, "keystate.zip")
+    with zipfile.ZipFile(zip_path, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(zip_path)
+    _SHIPPED.add(key)

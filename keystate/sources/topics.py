@@ -53,8 +53,13 @@ def read_topics(spark: SparkSession, base: str, tables: Iterable[str] | None = N
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a topic folder of Parquet files, oldest files first."""
+    """Stream a topic folder of Parquet files (or one Parquet file), oldest files first."""
     reader = spark.readStream.schema(TOPIC_SCHEMA).format("parquet")
+    path = path.rstrip("/")
+    if path.endswith(".parquet"):
+        # The file source treats a plain path as a folder; a glob matching
+        # exactly this one file makes it stream a single Parquet file.
+        path = path[:-1] + "[" + path[-1] + "]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path).select(*TOPIC_COLUMNS)

@@ -1,0 +1,129 @@
+"""Per-key state processors for ``applyInPandasWithState``.
+
+Each function receives one key's rows of a micro-batch (rows reach it
+unsorted), sorts them into the job's order, walks them against the state
+carried from earlier batches and returns the rows to emit.  State is a small
+JSON document per key; nothing expires, so late records are processed like
+any other.  Times travel as epoch microseconds.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+
+# Gap of record time that ends an activity session, in microseconds.
+SESSION_GAP_US = 30 * 60 * 1_000_000
+
+PAIR_OUT = "src_topic string, src_partition int, src_offset bigint, key string, left_v string, right_v string"
+SESSION_OUT = "key string, start_us bigint, end_us bigint, records bigint"
+STAGE1_OUT = (
+    "person string, family string, ts_us bigint, members array<string>, arrival_us bigint, partition int, offset bigint"
+)
+STAGE2_OUT = "partition int, offset bigint, id string, family_states array<array<string>>"
+STATE = "doc string"
+
+
+def _load(state, default):
+    return json.loads(state.get[0]) if state.exists else default
+
+
+def _frame(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(list(pdfs), ignore_index=True)
+
+
+def pair_join(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Latest-pair join for one key: input ``side, topic, partition, offset, ts_us, v``.
+
+    State holds each side's running max record time (its arrival clock) and
+    last record.  Rows are ordered by (arrival, side, partition, offset).
+    """
+    doc = _load(state, {"clock": [None, None], "last": [None, None]})
+    rows = _frame(pdfs).sort_values(["side", "offset", "partition"], kind="stable")
+    arrival = []
+    clock = list(doc["clock"])
+    for side, ts in zip(rows["side"], rows["ts_us"]):
+        side = int(side)
+        clock[side] = int(ts) if clock[side] is None else max(clock[side], int(ts))
+        arrival.append(clock[side])
+    rows = rows.assign(arrival=arrival).sort_values(["arrival", "side", "partition", "offset"], kind="stable")
+    last = list(doc["last"])
+    out = []
+    for r in rows.itertuples(index=False):
+        side, other = int(r.side), 1 - int(r.side)
+        if last[other] is not None:
+            pair = (r.v, last[other]) if side == 0 else (last[other], r.v)
+            out.append((r.topic, int(r.partition), int(r.offset), key[0], pair[0], pair[1]))
+        last[side] = r.v
+    state.update((json.dumps({"clock": clock, "last": last}),))
+    yield pd.DataFrame(out, columns=["src_topic", "src_partition", "src_offset", "key", "left_v", "right_v"])
+
+
+def sessions(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Activity sessions of one key: input ``ts_us``; emits the key's full session list.
+
+    Stored sessions and new points are merged as intervals, so a late record
+    can extend, open or bridge sessions.
+    """
+    stored = _load(state, [])
+    points = [[int(t), int(t), 1] for t in _frame(pdfs)["ts_us"]]
+    intervals = sorted(stored + points)
+    merged: list[list[int]] = []
+    for start, end, n in intervals:
+        if merged and start - merged[-1][1] <= SESSION_GAP_US:
+            merged[-1][1] = max(merged[-1][1], end)
+            merged[-1][2] += n
+        else:
+            merged.append([start, end, n])
+    state.update((json.dumps(merged),))
+    yield pd.DataFrame([(key[0], s, e, n) for s, e, n in merged], columns=["key", "start_us", "end_us", "records"])
+
+
+def snapshot_stage(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Stage 1 for one family: input ``partition, offset, ts_us, members``.
+
+    Diffs each snapshot against the family's previous one in offset order and
+    emits tombstones (``members`` null) for persons who left, then one row per
+    current member.  State: previous members and the family's arrival clock.
+    """
+    doc = _load(state, {"prev": None, "clock": None})
+    rows = _frame(pdfs).sort_values(["offset", "partition"], kind="stable")
+    prev, clock = doc["prev"], doc["clock"]
+    out = []
+    family = key[0]
+    for r in rows.itertuples(index=False):
+        ts = int(r.ts_us)
+        clock = ts if clock is None else max(clock, ts)
+        cur = list(r.members)
+        current = set(cur)
+        for person in sorted(set(prev or []) - current):
+            out.append((person, family, ts, None, clock, int(r.partition), int(r.offset)))
+        for person in cur:
+            out.append((person, family, ts, cur, clock, int(r.partition), int(r.offset)))
+        prev = cur
+    state.update((json.dumps({"prev": prev, "clock": clock}),))
+    yield pd.DataFrame(out, columns=["person", "family", "ts_us", "members", "arrival_us", "partition", "offset"])
+
+
+def person_stage(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Stage 2 for one person: input stage-1 rows; emits the person's record per row.
+
+    Per family the stored row is replaced unless its record time is strictly
+    greater.  The record lists the non-null stored sets, sorted.
+    """
+    kept = _load(state, {})
+    rows = _frame(pdfs).sort_values(["arrival_us", "partition", "offset"], kind="stable")
+    out = []
+    person = key[0]
+    for r in rows.itertuples(index=False):
+        stored = kept.get(r.family)
+        ts = int(r.ts_us)
+        if stored is None or not stored[0] > ts:
+            members = None if r.members is None else list(r.members)
+            kept[r.family] = [ts, members]
+        states = sorted(v[1] for v in kept.values() if v[1] is not None)
+        out.append((int(r.partition), int(r.offset), person, states))
+    state.update((json.dumps(kept),))
+    yield pd.DataFrame(out, columns=["partition", "offset", "id", "family_states"])
