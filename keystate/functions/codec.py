@@ -78,12 +78,11 @@ def whole_long(field: Column) -> tuple[Column, Column]:
     return ok, value
 
 
-def long_fields(value_text: Column, fields: list[str]) -> tuple[Column, dict[str, Column], dict[str, Column]]:
-    """Parse a JSON object value holding 64-bit integer ``fields``.
+def long_fields(obj: Column, fields: list[str]) -> tuple[Column, dict[str, Column], dict[str, Column]]:
+    """Read 64-bit integer ``fields`` from a parsed object (see :func:`json_object`).
 
     Returns ``(object_ok, field_ok, field_value)``; unknown fields are ignored.
     """
-    obj = json_object(value_text)
     oks, vals = {}, {}
     for f in fields:
         ok, val = whole_long(obj[f])
@@ -91,13 +90,13 @@ def long_fields(value_text: Column, fields: list[str]) -> tuple[Column, dict[str
     return obj.isNotNull(), oks, vals
 
 
-def long_record_reason(value_bytes: Column, value_text: Column, fields: list[str]) -> tuple[Column, dict[str, Column]]:
-    """Validate a JSON record with integer fields.
+def long_record_reason(value_bytes: Column, obj: Column, fields: list[str]) -> tuple[Column, dict[str, Column]]:
+    """Validate a JSON record with integer fields, given its parsed object.
 
     Returns ``(reason, values)``: reason is null for a valid record, else the
     first of ``null_value``, ``not_object``, ``bad_field`` that applies.
     """
-    obj_ok, oks, vals = long_fields(value_text, fields)
+    obj_ok, oks, vals = long_fields(obj, fields)
     all_ok = F.lit(True)
     for f in fields:
         all_ok = all_ok & oks[f]
@@ -118,7 +117,7 @@ def _number_type(t: Column) -> Column:
     return t.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def snapshot_reason(key_bytes: Column, value_bytes: Column, value_text: Column) -> Column:
+def snapshot_reason(key_bytes: Column, value_bytes: Column, obj: Column, elems: Column, types: Column) -> Column:
     """Why a family snapshot record is rejected, or null when it is valid.
 
     The first of these that applies:
@@ -129,12 +128,13 @@ def snapshot_reason(key_bytes: Column, value_bytes: Column, value_text: Column)
       numbers and nulls;
     * ``unknown_field``: the object has a field besides ``familyMemberRefs``;
     * ``null_members``: ``familyMemberRefs`` is missing, null or holds a null.
+
+    ``obj``, ``elems`` and ``types`` are the parsed object, its member list
+    (:func:`member_elements`) and the element types (:func:`element_types`),
+    computed once by the caller.
     """
-    obj = json_object(value_text)
     field = obj[MEMBERS_FIELD]
     field_null = field.isNull() | (variant_type(field) == "VOID")
-    elems = member_elements(obj)
-    types = F.transform(elems, lambda e: F.schema_of_variant(e))
     elems_ok = F.forall(types, lambda t: (t == "STRING") | (t == "VOID") | _number_type(t))
     has_null = F.exists(types, lambda t: t == "VOID")
     unknown = F.exists(F.map_keys(obj), lambda k: k != F.lit(MEMBERS_FIELD))
@@ -147,19 +147,19 @@ def snapshot_reason(key_bytes: Column, value_bytes: Column, value_text: Column)
     )
 
 
-def element_texts(value_text: Column) -> Column:
+def element_texts(elems: Column) -> Column:
     """Member elements as written: strings as their text, numbers as JSON text."""
-    return F.transform(member_elements(json_object(value_text)), lambda e: e.cast("string"))
+    return F.transform(elems, lambda e: e.cast("string"))
 
 
-def element_types(value_text: Column) -> Column:
+def element_types(elems: Column) -> Column:
     """Variant type name of each member element."""
-    return F.transform(member_elements(json_object(value_text)), lambda e: F.schema_of_variant(e))
+    return F.transform(elems, lambda e: F.schema_of_variant(e))
 
 
-def member_set(value_text: Column) -> Column:
+def member_set(elems: Column) -> Column:
     """Distinct member texts sorted by code point (UTF-8 byte order)."""
-    return F.array_sort(F.array_distinct(element_texts(value_text)))
+    return F.array_sort(F.array_distinct(element_texts(elems)))
 
 
 # Characters JSON requires to be escaped inside a string, with the escape used

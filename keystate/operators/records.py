@@ -35,16 +35,19 @@ def decode_long_record(raw: DataFrame, fields: list[str], require_key: bool = Tr
     Numeric strings count as numbers, missing or null fields are null and
     unknown fields are ignored.
     """
-    text = codec.decode_utf8("value")
-    reason, values = codec.long_record_reason(F.col("value"), text, fields)
+    parsed = raw.select("*", codec.json_object(codec.decode_utf8("value")).alias("_obj"))
+    reason, values = codec.long_record_reason(F.col("value"), F.col("_obj"), fields)
     if require_key:
         reason = F.when(F.col("key").isNull(), F.lit("null_key")).otherwise(reason)
-    return raw.select(
-        "*",
+    typed = parsed.select(
+        *raw.columns,
         codec.decode_utf8("key").alias("k"),
         F.col("timestamp").alias("ts"),
-        *[F.when(reason.isNull(), values[f]).alias(f) for f in fields],
         reason.alias("reason"),
+        *[values[f].alias(f"_{f}") for f in fields],
+    )
+    return typed.select(
+        *raw.columns, "k", "ts", *[F.when(F.col("reason").isNull(), F.col(f"_{f}")).alias(f) for f in fields], "reason"
     )
 
 
@@ -56,15 +59,22 @@ def decode_snapshots(raw: DataFrame) -> DataFrame:
     numbers.  ``members`` holds the distinct member texts sorted by code point
     (numbers as their JSON text); an empty list stays empty.
     """
-    text = codec.decode_utf8("value")
-    reason = codec.snapshot_reason(F.col("key"), F.col("value"), text)
-    return raw.select(
-        "*",
+    parsed = raw.select("*", codec.decode_utf8("value").alias("v")).select(
+        *raw.columns, "v", codec.json_object(F.col("v")).alias("_obj")
+    )
+    listed = parsed.select(*raw.columns, "v", "_obj", codec.member_elements(F.col("_obj")).alias("elems"))
+    typed = listed.select(*raw.columns, "v", "_obj", "elems", codec.element_types(F.col("elems")).alias("types"))
+    reason = codec.snapshot_reason(F.col("key"), F.col("value"), F.col("_obj"), F.col("elems"), F.col("types"))
+    return typed.select(
+        *raw.columns,
         codec.decode_utf8("key").alias("family"),
         F.col("timestamp").alias("ts"),
-        text.alias("v"),
+        "v",
+        "_obj",
+        "elems",
+        "types",
         reason.alias("reason"),
-    ).withColumn("members", F.when(F.col("reason").isNull(), codec.member_set(F.col("v"))))
+    ).withColumn("members", F.when(F.col("reason").isNull(), codec.member_set(F.col("elems"))))
 
 
 def valid_snapshots(raw: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def member_ref_anomalies(spark: SparkSession, base: str) -> DataFrame:
     proportional to the anomalies rather than to all members.
     """
     dec = decode_snapshots(read_topic(spark, base, SNAPSHOT_TABLE)).where(F.col("reason").isNull())
-    elems = F.arrays_zip(codec.element_texts(F.col("v")).alias("text"), codec.element_types(F.col("v")).alias("type"))
+    elems = F.arrays_zip(codec.element_texts(F.col("elems")).alias("text"), F.col("types").alias("type"))
     numeric = lambda t: t.isin(*codec.INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
     padded = lambda x: (x["type"] == "STRING") & x["text"].rlike("(?U)(^\\s|\\s$)")
     cand = dec.select("partition", "offset", "family", elems.alias("elems")).where(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keystate.functions import codec
 from keystate.functions.timefns import millis_between, utc_date, utc_hour
 from keystate.operators.latest import latest_by
-from keystate.operators.records import decode_long_record
+from keystate.operators.records import decode_long_record, decode_snapshots
 from keystate.operators.sketches import heavy_hitters
 from keystate.session import fresh_dir, ship_package
 from keystate.sources import tables
@@ -166,13 +166,14 @@ def approx_top_keys(spark: SparkSession, base: str) -> DataFrame:
     return hh.select("topic", codec.decode_utf8("key").alias("key"), "est_records")
 
 
-def family_quality_reason(value_bytes: Column, text: Column) -> Column:
-    """Data-quality reason for a family snapshot value (the key is not judged)."""
-    obj = codec.json_object(text)
+def family_quality_reason(value_bytes: Column, obj: Column, elems: Column, types: Column) -> Column:
+    """Data-quality reason for a family snapshot value (the key is not judged).
+
+    Takes the parsed object, member list and element types of
+    :func:`keystate.operators.records.decode_snapshots`.
+    """
     field = obj[codec.MEMBERS_FIELD]
     field_null = field.isNull() | (codec.variant_type(field) == "VOID")
-    elems = codec.member_elements(obj)
-    types = F.transform(elems, lambda e: F.schema_of_variant(e))
     number = lambda t: t.isin(*codec.INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
     elems_ok = F.forall(types, lambda t: (t == "STRING") | (t == "VOID") | number(t))
     return (
@@ -191,8 +192,8 @@ def reject_counts_by_topic(spark: SparkSession, base: str) -> DataFrame:
     for table, fields in JSON_FIELDS.items():
         dec = decode_long_record(read_topic(spark, base, table), fields, require_key=False)
         parts.append(dec.select("topic", F.coalesce("reason", F.lit("ok")).alias("reason")))
-    fam = read_topic(spark, base, "family_snapshots")
-    parts.append(fam.select("topic", family_quality_reason(F.col("value"), codec.decode_utf8("value")).alias("reason")))
+    fam = decode_snapshots(read_topic(spark, base, "family_snapshots"))
+    parts.append(fam.select("topic", family_quality_reason(F.col("value"), F.col("_obj"), F.col("elems"), F.col("types")).alias("reason")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
