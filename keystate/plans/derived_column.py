@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from keystate.functions import codec
 from keystate.functions.timefns import utc_hour
 from keystate.operators.records import decode_long_record
+from keystate.plans import sql_blocks
 from keystate.session import fresh_dir
 from keystate.sources.topics import as_topic_records, read_topic, write_quarantine, write_topic_folder
 
@@ -70,3 +71,19 @@ def derived_column_hourly_totals(spark: SparkSession, base: str) -> DataFrame:
         F.min("c").alias("min_c"),
         F.max("c").alias("max_c"),
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+DERIVED_ROWS_SQL = f"""
+SELECT "partition", "offset", k AS key, a, b, {sql_blocks.wrap64('CAST(a AS HUGEINT) + b')} AS c
+FROM ({sql_blocks.long_records('ab_records', ['a', 'b'], require_key=False)})
+"""
+
+DERIVED_COLUMN_HOURLY_TOTALS_SQL = f"""
+WITH r AS (SELECT ts, {sql_blocks.wrap64('CAST(a AS HUGEINT) + b')} AS c
+           FROM ({sql_blocks.long_records('ab_records', ['a', 'b'], require_key=False)}))
+SELECT date_trunc('hour', ts) AS hour, count(*) AS records, count(*) FILTER (WHERE c IS NULL) AS null_c,
+       CAST(sum(CAST(c AS HUGEINT)) AS DECIMAL(38, 0)) AS sum_c, min(c) AS min_c, max(c) AS max_c
+FROM r GROUP BY 1
+"""

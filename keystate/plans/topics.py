@@ -17,6 +17,7 @@ from keystate.functions.timefns import millis_between, utc_date, utc_hour
 from keystate.operators.latest import latest_by
 from keystate.operators.records import decode_long_record, decode_snapshots
 from keystate.operators.sketches import heavy_hitters
+from keystate.plans import sql_blocks
 from keystate.session import fresh_dir, ship_package
 from keystate.sources import tables
 from keystate.sources.topics import TOPIC_COLUMNS, TOPIC_SCHEMA, TOPIC_TABLES, read_topic, read_topics
@@ -231,3 +232,81 @@ def key_update_rate_anomalies(spark: SparkSession, base: str) -> DataFrame:
         .where((F.col("stddev_rate") > 0) & (F.abs(z) >= ANOMALY_Z))
         .select("topic", codec.decode_utf8("key").alias("key"), "hour", "records", "mean_rate", "stddev_rate", z.alias("zscore"))
     )
+
+
+# --- reference SQL (DuckDB, over the raw tables registered as views) ----------
+
+ALL_TOPICS_SQL = " UNION ALL ".join(f"SELECT * FROM {t}" for t in TOPIC_TABLES)
+
+TOPIC_PARTITION_STATS_SQL = f"""
+SELECT topic, "partition", count(*) AS records,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(DISTINCT key) AS distinct_keys,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min(timezone('UTC', "timestamp")) AS min_ts, max(timezone('UTC', "timestamp")) AS max_ts
+FROM ({ALL_TOPICS_SQL}) GROUP BY topic, "partition"
+"""
+
+KEY_ACTIVITY_TOP_SQL = f"""
+WITH c AS (SELECT topic, key, count(*) AS records FROM ({ALL_TOPICS_SQL}) WHERE key IS NOT NULL GROUP BY topic, key),
+     t AS (SELECT topic, sum(records) AS n FROM c GROUP BY topic),
+     r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY records DESC, key ASC) AS rnk FROM c)
+SELECT r.topic, CAST(rnk AS INTEGER) AS rank, {sql_blocks.utf8('key')} AS key, records, records / n AS share
+FROM r JOIN t USING (topic) WHERE rnk <= 20
+"""
+
+LATE_RECORD_REPORT_SQL = f"""
+WITH s AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, key ORDER BY "offset", "partition"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM ({ALL_TOPICS_SQL}) WHERE key IS NOT NULL)
+SELECT topic, "partition", "offset", {sql_blocks.utf8('key')} AS key, timezone('UTC', "timestamp") AS ts,
+       CAST(epoch_ms(prev_max) - epoch_ms("timestamp") AS BIGINT) AS behind_ms
+FROM s WHERE "timestamp" < prev_max
+"""
+
+DEDUPE_RESENT_RECORDS_SQL = """
+SELECT key, value, topic, "partition", min("offset") AS "offset", timezone('UTC', "timestamp") AS "timestamp"
+FROM family_snapshots GROUP BY topic, "partition", key, value, "timestamp"
+"""
+
+TEXT_VALUE_PROFILE_SQL = """
+SELECT topic, count(*) AS records,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE octet_length(value) = 0) AS empty_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND try(decode(value)) IS NULL) AS invalid_utf8,
+       count(*) FILTER (WHERE try(decode(value)) IS NOT NULL AND octet_length(value) > length(try(decode(value)))) AS non_ascii,
+       max(octet_length(value)) AS max_bytes,
+       count(*) FILTER (WHERE try(decode(value)) IS NOT NULL AND try(decode(value)) <> trim(try(decode(value)), E' \\t\\n\\r\\x0b\\x0c')) AS trimmed_differs
+FROM (SELECT * FROM left_texts UNION ALL SELECT * FROM right_texts) GROUP BY topic
+"""
+
+
+def _family_quality_sql() -> str:
+    ftype = "try(json_type(v, '$.familyMemberRefs'))"
+    types = "list_transform(try(json_extract(v, '$.familyMemberRefs[*]')), lambda x: json_type(x))"
+    ok_elems = f"coalesce(list_bool_and(list_transform({types}, lambda t: t IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))), true)"
+    return f"""CASE WHEN value IS NULL THEN 'null_value'
+      WHEN NOT {sql_blocks.is_object('v')} THEN 'not_object'
+      WHEN {ftype} IS NOT NULL AND {ftype} <> 'NULL' AND ({ftype} <> 'ARRAY' OR NOT {ok_elems}) THEN 'bad_field'
+      WHEN len(list_filter(try(json_keys(v)), lambda k: k <> 'familyMemberRefs')) > 0 THEN 'unknown_field'
+      WHEN {ftype} IS NULL OR {ftype} = 'NULL' OR list_contains({types}, 'NULL') THEN 'null_members'
+      ELSE 'ok' END"""
+
+
+def _long_quality_sql(fields: list[str]) -> str:
+    oks = " AND ".join(sql_blocks.long_field("v", f)[0] for f in fields)
+    return f"""CASE WHEN value IS NULL THEN 'null_value'
+      WHEN NOT {sql_blocks.is_object('v')} THEN 'not_object'
+      WHEN NOT ({oks}) THEN 'bad_field' ELSE 'ok' END"""
+
+
+REJECT_COUNTS_BY_TOPIC_SQL = (
+    "SELECT topic, reason, count(*) AS records FROM ("
+    + " UNION ALL ".join(
+        f"SELECT topic, {_long_quality_sql(fields)} AS reason FROM ({sql_blocks.decoded(table)})" for table, fields in JSON_FIELDS.items()
+    )
+    + f" UNION ALL SELECT topic, {_family_quality_sql()} AS reason FROM ({sql_blocks.decoded('family_snapshots')})"
+    + ") GROUP BY topic, reason"
+)
