@@ -18,6 +18,7 @@ from keystate.operators import membership as m
 from keystate.operators.graph import connected_components
 from keystate.operators.latest import latest_by
 from keystate.operators.records import decode_snapshots
+from keystate.plans import sql_blocks
 from keystate.plans.membership import SNAPSHOT_TABLE, snapshots
 from keystate.session import fresh_dir
 from keystate.sources import tables
@@ -242,3 +243,103 @@ def approx_distinct_persons(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("snapshots"),
         F.approx_count_distinct("person", DISTINCT_RSD).alias("persons"),
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+FAMILY_LATEST_SNAPSHOT_SQL = f"""SELECT family, ts, members, CAST(len(members) AS INTEGER) AS size FROM ({sql_blocks.current_sets()})"""
+
+FAMILY_SIZE_DISTRIBUTION_SQL = f"""
+SELECT CAST(len(members) AS INTEGER) AS size, count(*) AS families FROM ({sql_blocks.current_sets()}) GROUP BY 1
+"""
+
+FAMILY_OUT_OF_ORDER_SNAPSHOTS_SQL = f"""
+WITH s AS (SELECT *, lag(ts) OVER (PARTITION BY family ORDER BY "offset", "partition") AS prev_ts FROM ({sql_blocks.snapshots()}))
+SELECT family, count(*) AS snapshots, count(*) FILTER (WHERE ts < prev_ts) AS older_than_previous,
+       count(*) FILTER (WHERE ts = prev_ts) AS ties_with_previous, count(*) FILTER (WHERE len(members) = 0) AS empty_snapshots,
+       CAST(coalesce(max(epoch_ms(prev_ts) - epoch_ms(ts)) FILTER (WHERE ts < prev_ts), 0) AS BIGINT) AS max_behind_ms
+FROM s GROUP BY family
+"""
+
+FAMILY_SNAPSHOT_CHANGES_SQL = f"""SELECT family, "partition", "offset", ts, added, removed FROM ({sql_blocks.snapshot_changes()})"""
+
+FAMILY_CHURN_HOURLY_SQL = f"""
+SELECT date_trunc('hour', ts) AS hour, count(*) AS snapshots, sum(len(added)) AS joins, sum(len(removed)) AS leaves,
+       count(DISTINCT family) AS families
+FROM ({sql_blocks.snapshot_changes()}) GROUP BY 1
+"""
+
+EQUAL_MEMBER_FAMILIES_SQL = f"""
+WITH c AS (SELECT family, members FROM ({sql_blocks.current_sets()}) WHERE len(members) > 0),
+     g AS (SELECT members, count(*) AS group_size, min(family) AS first_family FROM c GROUP BY members HAVING count(*) >= 2)
+SELECT c.family, c.members, g.group_size, g.first_family FROM c JOIN g ON c.members = g.members
+"""
+
+_CURRENT_MEMBERS_SQL = f"SELECT family, ts, members, unnest(members) AS person FROM ({sql_blocks.current_sets()})"
+
+CO_MEMBER_PAIRS_SQL = f"""
+WITH m AS ({_CURRENT_MEMBERS_SQL})
+SELECT a.person AS person_a, b.person AS person_b, count(*) AS shared
+FROM m a JOIN m b ON a.family = b.family AND a.person < b.person GROUP BY 1, 2
+"""
+
+PERSON_FAMILY_COUNTS_SQL = f"""
+WITH m AS ({_CURRENT_MEMBERS_SQL}),
+     co AS (SELECT DISTINCT a.person, b.person AS other FROM m a JOIN m b ON a.family = b.family AND a.person <> b.person)
+SELECT f.person, f.families, coalesce(c.n, 0) AS co_members
+FROM (SELECT person, count(*) AS families FROM m GROUP BY person) f
+LEFT JOIN (SELECT person, count(*) AS n FROM co GROUP BY person) c ON f.person = c.person
+"""
+
+MEMBERSHIP_AS_OF_SQL = f"""
+SELECT family, unnest(members) AS person, ts AS snapshot_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY family ORDER BY ts DESC, "offset" DESC, "partition" DESC) AS rn
+  FROM ({sql_blocks.snapshots()}) WHERE ts <= TIMESTAMP '2026-03-05 12:00:00') WHERE rn = 1
+"""
+
+MEMBERSHIP_DAILY_SNAPSHOTS_SQL = f"""
+WITH d AS (SELECT CAST(ts AS DATE) AS day, * FROM ({sql_blocks.snapshots()})),
+     per AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY family, day ORDER BY ts DESC, "offset" DESC, "partition" DESC) AS rn
+                            FROM d) WHERE rn = 1),
+     hi AS (SELECT max(day) AS hi FROM d),
+     grid AS (SELECT f.family, CAST(unnest(generate_series(f.first, hi.hi, INTERVAL 1 DAY)) AS DATE) AS day
+              FROM (SELECT family, min(day) AS first FROM d GROUP BY family) f, hi),
+     filled AS (SELECT grid.day, grid.family,
+                  last_value(CASE WHEN per.ts IS NOT NULL THEN struct_pack(t := per.ts, m := per.members) END IGNORE NULLS)
+                    OVER (PARTITION BY grid.family ORDER BY grid.day ROWS UNBOUNDED PRECEDING) AS s
+                FROM grid LEFT JOIN per ON grid.family = per.family AND grid.day = per.day)
+SELECT day, family, unnest(s.m) AS person, s.t AS snapshot_ts FROM filled
+"""
+
+
+def _spans_sql(order: str) -> str:
+    c = sql_blocks.snapshot_changes(order)
+    ev = f"""SELECT family, ts, "offset", "partition", unnest(added) AS person, true AS is_open FROM ({c})
+             UNION ALL SELECT family, ts, "offset", "partition", unnest(removed) AS person, false AS is_open FROM ({c})"""
+    return f"""SELECT *, lead(ts) OVER w AS close_ts, lead("offset") OVER w AS close_offset FROM ({ev})
+               WINDOW w AS (PARTITION BY family, person ORDER BY {order})"""
+
+
+MEMBERSHIP_HISTORY_SCD_SQL = f"""
+SELECT family, person, ts AS valid_from, "offset" AS from_offset, close_ts AS valid_to
+FROM ({_spans_sql('ts, "offset", "partition"')}) WHERE is_open
+"""
+
+MEMBERSHIP_INTERVALS_SQL = f"""
+SELECT person, family, "offset" AS open_offset, ts AS open_ts, close_offset, close_ts
+FROM ({_spans_sql('"offset", "partition"')}) WHERE is_open
+"""
+
+MEMBER_REF_ANOMALIES_SQL = f"""
+WITH s AS (SELECT "partition", "offset", k AS family, json_extract(v, '$.familyMemberRefs[*]') AS elems
+           FROM (SELECT *, {sql_blocks.snapshot_reason()} AS reason FROM ({sql_blocks.decoded('family_snapshots')})) WHERE reason IS NULL),
+     e AS (SELECT "partition", "offset", family, json_extract_string(x, '$') AS member, json_type(x) AS t
+           FROM s, unnest(elems) AS u(x)),
+     g AS (SELECT "partition", "offset", family, member, CAST(count(*) AS INTEGER) AS occurrences,
+                  bool_or(t IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS is_number,
+                  bool_or(t = 'VARCHAR' AND regexp_matches(member, '^\\s|\\s$')) AS is_padded
+           FROM e GROUP BY ALL)
+SELECT "partition", "offset", family, member, 'number' AS kind, occurrences FROM g WHERE is_number
+UNION ALL SELECT "partition", "offset", family, member, 'padded', occurrences FROM g WHERE is_padded
+UNION ALL SELECT "partition", "offset", family, member, 'repeated', occurrences FROM g WHERE occurrences > 1
+"""

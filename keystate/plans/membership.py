@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from keystate.functions import codec
 from keystate.operators import membership as m
 from keystate.operators.records import decode_snapshots, snapshot_rejects, valid_snapshots
+from keystate.plans import sql_blocks
 from keystate.session import fresh_dir
 from keystate.sources import tables
 from keystate.sources.topics import as_topic_records, read_topic, write_quarantine, write_topic_folder
@@ -168,3 +169,61 @@ def stale_membership_audit(spark: SparkSession, base: str) -> DataFrame:
 def snapshot_reasons(spark: SparkSession, base: str) -> DataFrame:
     """Every snapshot record with its reason (null when accepted)."""
     return decode_snapshots(read_topic(spark, base, SNAPSHOT_TABLE))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+DECODE_FAMILY_SNAPSHOTS_SQL = f"""SELECT "partition", "offset", family AS key, ts, members FROM ({sql_blocks.snapshots()})"""
+
+REJECT_MALFORMED_RECORDS_SQL = f"""
+SELECT "partition", "offset", k AS key, v AS value, reason
+FROM (SELECT *, {sql_blocks.snapshot_reason()} AS reason FROM ({sql_blocks.decoded('family_snapshots')})) WHERE reason IS NOT NULL
+"""
+
+SNAPSHOT_DIFF_SQL = f"""SELECT unnest(removed) AS person, family, "partition", "offset", ts FROM ({sql_blocks.snapshot_changes()})"""
+
+MEMBER_FANOUT_SQL = f"""SELECT unnest(members) AS person, family, "partition", "offset", ts, members FROM ({sql_blocks.snapshots()})"""
+
+LAST_WRITE_WINS_SQL = f"""SELECT person, family, ts, members FROM ({sql_blocks.kept_rows()})"""
+
+MEMBERSHIP_FINAL_STATE_SQL = f"""
+SELECT person AS id, coalesce(list_sort(list(members) FILTER (WHERE members IS NOT NULL)), []::VARCHAR[][]) AS family_states
+FROM ({sql_blocks.kept_rows()}) GROUP BY person
+"""
+
+MEMBERSHIP_INDEX_SQL = f"""
+WITH r AS ({sql_blocks.stage_one()}),
+     k AS (SELECT person, family, arrival, "partition", "offset",
+             max(struct_pack(t := ts, a := arrival, p := "partition", o := "offset", m := members))
+               OVER (PARTITION BY person, family ORDER BY arrival, "partition", "offset" ROWS UNBOUNDED PRECEDING) AS kept,
+             lead(struct_pack(a := arrival, p := "partition", o := "offset"))
+               OVER (PARTITION BY person, family ORDER BY arrival, "partition", "offset") AS nxt
+           FROM r)
+SELECT r."partition", r."offset", r.person AS id,
+       coalesce(list_sort(list(k.kept.m) FILTER (WHERE k.kept.m IS NOT NULL)), []::VARCHAR[][]) AS family_states
+FROM r JOIN k ON r.person = k.person
+  AND struct_pack(a := k.arrival, p := k."partition", o := k."offset") <= struct_pack(a := r.arrival, p := r."partition", o := r."offset")
+  AND (k.nxt IS NULL OR k.nxt > struct_pack(a := r.arrival, p := r."partition", o := r."offset"))
+GROUP BY r."partition", r."offset", r.person
+"""
+
+CLEAN_MEMBERSHIP_INDEX_SQL = f"""
+SELECT person AS id, list_sort(list(members)) AS family_states, CAST(count(*) AS INTEGER) AS families
+FROM (SELECT unnest(members) AS person, members FROM ({sql_blocks.current_sets()})) GROUP BY person
+"""
+
+STALE_MEMBERSHIP_AUDIT_SQL = f"""
+WITH kept AS (SELECT person, family, ts AS index_ts, members IS NOT NULL AS in_index FROM ({sql_blocks.kept_rows()})),
+     cur AS (SELECT family, ts AS current_ts, members FROM ({sql_blocks.current_sets()})),
+     curm AS (SELECT unnest(members) AS person, family, true AS in_current FROM cur),
+     j AS (SELECT coalesce(kept.person, curm.person) AS person, coalesce(kept.family, curm.family) AS family,
+                  coalesce(in_index, false) AS in_index, coalesce(in_current, false) AS in_current, index_ts
+           FROM kept FULL OUTER JOIN curm ON kept.person = curm.person AND kept.family = curm.family)
+SELECT j.person, j.family, CASE WHEN in_index THEN 'stale' ELSE 'missing' END AS kind, index_ts, cur.current_ts
+FROM j LEFT JOIN cur ON j.family = cur.family WHERE in_index <> in_current
+"""
+
+PERSON_TOPIC_SNAPSHOT_SQL = f"""
+SELECT encode(id) AS key, encode(CAST(to_json(struct_pack(id := id, familyStates := family_states)) AS VARCHAR)) AS value
+FROM ({MEMBERSHIP_FINAL_STATE_SQL})
+"""

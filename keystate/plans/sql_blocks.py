@@ -141,3 +141,33 @@ def pairs(left: str, right: str, payload: str) -> str:
 def text_records(table: str) -> str:
     """Text records with non-null key and value."""
     return f"SELECT * FROM ({decoded(table)}) WHERE key IS NOT NULL AND value IS NOT NULL"
+
+
+def snapshot_changes(order: str = '"offset", "partition"') -> str:
+    """Accepted snapshots with ``arrival``, ``prev``, ``added`` and ``removed`` in ``order``."""
+    return f"""SELECT *,
+        list_filter(members, lambda x: NOT list_contains(coalesce(prev, []::VARCHAR[]), x)) AS added,
+        list_filter(coalesce(prev, []::VARCHAR[]), lambda x: NOT list_contains(members, x)) AS removed
+      FROM (SELECT *, max(ts) OVER (PARTITION BY family ORDER BY "offset", "partition" ROWS UNBOUNDED PRECEDING) AS arrival,
+                   lag(members) OVER (PARTITION BY family ORDER BY {order}) AS prev
+            FROM ({snapshots()}))"""
+
+
+def stage_one() -> str:
+    """Stage-1 rows: person, family, ts, members (null for a tombstone), arrival, partition, offset."""
+    c = snapshot_changes()
+    return f"""SELECT unnest(removed) AS person, family, ts, NULL::VARCHAR[] AS members, arrival, "partition", "offset" FROM ({c})
+      UNION ALL
+      SELECT unnest(members) AS person, family, ts, members, arrival, "partition", "offset" FROM ({c})"""
+
+
+def kept_rows() -> str:
+    """Per (person, family) the row surviving the strictly-greater timestamp merge."""
+    return f"""SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY person, family
+                    ORDER BY ts DESC, arrival DESC, "partition" DESC, "offset" DESC) AS rn FROM ({stage_one()})) WHERE rn = 1"""
+
+
+def current_sets() -> str:
+    """Each family's newest snapshot by record time, ties to the higher offset."""
+    return f"""SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY family ORDER BY ts DESC, "offset" DESC, "partition" DESC) AS rn
+      FROM ({snapshots()})) WHERE rn = 1"""

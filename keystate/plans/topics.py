@@ -117,9 +117,8 @@ def dedupe_resent_records(spark: SparkSession, base: str) -> DataFrame:
     return dedupe(read_topic(spark, base, "family_snapshots"))
 
 
-@F.pandas_udf("string")
-def normal_key(keys: pd.Series) -> pd.Series:
-    """Trim white space, apply Unicode NFC, lower-case."""
+def normal_keys(keys: pd.Series) -> pd.Series:
+    """Trim white space, apply Unicode NFC, lower-case (one Arrow batch at a time)."""
     return keys.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()).lower())
 
 
@@ -131,7 +130,7 @@ def key_normalization_collisions(spark: SparkSession, base: str) -> DataFrame:
     ship_package(spark)
     keyed = read_topics(spark, base).where(F.col("key").isNotNull())
     per_key = keyed.groupBy("topic", codec.decode_utf8("key").alias("key")).agg(F.count(F.lit(1)).alias("records"))
-    normed = per_key.withColumn("norm_key", normal_key("key"))
+    normed = per_key.withColumn("norm_key", F.pandas_udf(normal_keys, "string")("key"))
     groups = normed.groupBy("topic", "norm_key").agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2)
     return normed.join(groups, ["topic", "norm_key"], "left_semi").select("topic", "norm_key", "key", "records")
 
@@ -310,3 +309,9 @@ REJECT_COUNTS_BY_TOPIC_SQL = (
     + f" UNION ALL SELECT topic, {_family_quality_sql()} AS reason FROM ({sql_blocks.decoded('family_snapshots')})"
     + ") GROUP BY topic, reason"
 )
+
+ARCHIVE_TOPIC_SQL = f"""
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+       CAST(timezone('UTC', "timestamp") AS DATE) AS dt
+FROM ({ALL_TOPICS_SQL})
+"""
