@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from keystate.operators.latest import latest_by
 from keystate.operators.ordering import order_struct, with_arrival
+from keystate.operators.scan import Running, offset_chunk, running, time_chunk
 
 
 def with_order(snapshots: DataFrame) -> DataFrame:
@@ -35,11 +36,15 @@ def with_order(snapshots: DataFrame) -> DataFrame:
 def with_previous(snapshots: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
     """Add ``prev``: the family's previous snapshot's members (null for the first).
 
-    The default order is arrival order (offset order within the family).
+    The default order is arrival order (offset order within the family);
+    ``["ts", "offset", "partition"]`` orders by record time.  A segmented scan
+    keeps a hot family spread over many tasks.
     """
     cols = order_cols or ["offset", "partition"]
-    w = Window.partitionBy("family").orderBy(*cols)
-    return snapshots.withColumn("prev", F.lag("members").over(w))
+    chunk = time_chunk("ts") if cols[0] == "ts" else offset_chunk()
+    prev = Running("_prev", "last", F.struct(F.col("members").alias("m")))
+    scanned = running(snapshots, ["family"], cols, chunk, [prev], include_current=False)
+    return scanned.withColumn("prev", F.col("_prev.m")).drop("_prev")
 
 
 def with_changes(snapshots: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
@@ -112,8 +117,10 @@ def membership_changelog(rows: DataFrame) -> DataFrame:
         "person", "family", F.col("q_ord").alias("ord"), F.lit(1).alias("is_query"),
         F.lit(None).cast(facts.schema["cand"].dataType).alias("cand"), "q_partition", "q_offset",
     )
-    w = Window.partitionBy("person", "family").orderBy("ord", "is_query").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = facts.unionByName(queries).withColumn("kept", F.max("cand").over(w))
+    scanned = running(
+        facts.unionByName(queries), ["person", "family"], ["ord", "is_query"], time_chunk(F.col("ord.arrival")),
+        [Running("kept", "max", F.col("cand"))],
+    )
     return (
         scanned.where(F.col("is_query") == 1)
         .groupBy(F.col("q_partition").alias("partition"), F.col("q_offset").alias("offset"), F.col("person").alias("id"))

@@ -10,18 +10,19 @@ where ``side`` ranks the inputs (left topic first).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keystate.operators.scan import Running, offset_chunk, running
+
 
 def with_arrival(df: DataFrame, key_cols: list[str], ts: str = "ts", out: str = "arrival") -> DataFrame:
-    """Add ``out``: running max of ``ts`` per ``key_cols`` in offset order."""
-    w = (
-        Window.partitionBy(*key_cols)
-        .orderBy("offset", "partition")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return df.withColumn(out, F.max(ts).over(w))
+    """Add ``out``: running max of ``ts`` per ``key_cols`` in offset order.
+
+    Computed as a segmented scan over offset blocks, so a hot key is spread
+    over many tasks.
+    """
+    return running(df, key_cols, ["offset", "partition"], offset_chunk(), [Running(out, "max", F.col(ts))])
 
 
 def order_struct(arrival: str = "arrival", side: str | None = None) -> Column:

@@ -13,18 +13,29 @@ from pyspark.sql import functions as F
 from keystate.functions import codec
 
 
+def _settle(df: DataFrame) -> DataFrame:
+    """Evaluate the decoded columns once.
+
+    Callers filter on ``reason``; the optimizer would push that filter below
+    the decoding projection and inline the JSON parse into the filter, running
+    it twice.  Passing the row through a one-element ``inline`` (a generator)
+    keeps the filter above the projection.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def decode_text(raw: DataFrame) -> DataFrame:
     """Text records: ``k`` and ``v`` decoded as UTF-8, ``ts`` the record time.
 
     ``reason`` is ``null_record`` when key or value is null.
     """
-    return raw.select(
+    return _settle(raw.select(
         "*",
         codec.decode_utf8("key").alias("k"),
         codec.decode_utf8("value").alias("v"),
         F.col("timestamp").alias("ts"),
         F.when(F.col("key").isNull() | F.col("value").isNull(), F.lit("null_record")).alias("reason"),
-    )
+    ))
 
 
 def decode_long_record(raw: DataFrame, fields: list[str], require_key: bool = True) -> DataFrame:
@@ -46,9 +57,9 @@ def decode_long_record(raw: DataFrame, fields: list[str], require_key: bool = Tr
         reason.alias("reason"),
         *[values[f].alias(f"_{f}") for f in fields],
     )
-    return typed.select(
+    return _settle(typed.select(
         *raw.columns, "k", "ts", *[F.when(F.col("reason").isNull(), F.col(f"_{f}")).alias(f) for f in fields], "reason"
-    )
+    ))
 
 
 def decode_snapshots(raw: DataFrame) -> DataFrame:
@@ -65,7 +76,7 @@ def decode_snapshots(raw: DataFrame) -> DataFrame:
     listed = parsed.select(*raw.columns, "v", "_obj", codec.member_elements(F.col("_obj")).alias("elems"))
     typed = listed.select(*raw.columns, "v", "_obj", "elems", codec.element_types(F.col("elems")).alias("types"))
     reason = codec.snapshot_reason(F.col("key"), F.col("value"), F.col("_obj"), F.col("elems"), F.col("types"))
-    return typed.select(
+    return _settle(typed.select(
         *raw.columns,
         codec.decode_utf8("key").alias("family"),
         F.col("timestamp").alias("ts"),
@@ -74,7 +85,7 @@ def decode_snapshots(raw: DataFrame) -> DataFrame:
         "elems",
         "types",
         reason.alias("reason"),
-    ).withColumn("members", F.when(F.col("reason").isNull(), codec.member_set(F.col("elems"))))
+    ).withColumn("members", F.when(F.col("reason").isNull(), codec.member_set(F.col("elems")))))
 
 
 def valid_snapshots(raw: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from keystate.functions.timefns import millis_between, utc_date, utc_hour
 from keystate.operators import membership as m
 from keystate.operators.graph import connected_components
 from keystate.operators.latest import latest_by
+from keystate.operators.scan import Running, offset_chunk, running
 from keystate.operators.records import decode_snapshots
 from keystate.plans import sql_blocks
 from keystate.plans.membership import SNAPSHOT_TABLE, snapshots
@@ -46,10 +47,9 @@ def family_size_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 def family_out_of_order_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Per family: snapshots arriving older than or tied with the previous one, and empties."""
-    s = snapshots(spark, base)
-    w = Window.partitionBy("family").orderBy("offset", "partition")
-    prev = F.lag("ts").over(w)
-    walked = s.select("family", "ts", "members", prev.alias("prev_ts"))
+    s = snapshots(spark, base).select("family", "partition", "offset", "ts", "members")
+    prev = Running("prev_ts", "last", F.col("ts"))
+    walked = running(s, ["family"], ["offset", "partition"], offset_chunk(), [prev], include_current=False)
     behind = millis_between("prev_ts", "ts")
     return walked.groupBy("family").agg(
         F.count(F.lit(1)).alias("snapshots"),

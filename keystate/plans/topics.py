@@ -16,6 +16,7 @@ from keystate.functions import codec
 from keystate.functions.timefns import millis_between, utc_date, utc_hour
 from keystate.operators.latest import latest_by
 from keystate.operators.records import decode_long_record, decode_snapshots
+from keystate.operators.scan import Running, offset_chunk, running
 from keystate.operators.sketches import heavy_hitters
 from keystate.plans import sql_blocks
 from keystate.session import fresh_dir, ship_package
@@ -80,8 +81,8 @@ def key_activity_top(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
 
 def with_running_max_before(df: DataFrame) -> DataFrame:
     """Add ``prev_max``: the largest timestamp among earlier-offset records of the topic and key."""
-    w = Window.partitionBy("topic", "key").orderBy("offset", "partition").rowsBetween(Window.unboundedPreceding, -1)
-    return df.withColumn("prev_max", F.max("timestamp").over(w))
+    spec = Running("prev_max", "max", F.col("timestamp"))
+    return running(df, ["topic", "key"], ["offset", "partition"], offset_chunk(), [spec], include_current=False)
 
 
 def late_record_report(spark: SparkSession, base: str) -> DataFrame:
