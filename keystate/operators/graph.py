@@ -5,9 +5,14 @@ materialising every pair of people in a group, the graph is kept bipartite
 (person -- group) and labels are propagated through the groups:
 
 1. each group takes the smallest label of its members;
-2. each person takes the smallest label of its groups;
-3. pointer jumping: a person adopts the label of its label's owner, which
-   halves path lengths and cuts the number of rounds.
+2. each person takes the smallest label of its groups (the candidate);
+3. hooking: the owner of a person's current label also takes the candidate,
+   so whole label trees move at once;
+4. pointer jumping: a person adopts the label of its label's owner.
+
+Labels are always ids from the same component and only decrease; at the
+fixpoint every person's label is at most its neighbours' and its label
+owner's, so a component shares one label, its smallest id.
 
 Rounds repeat until no label changes.  Each round is a few joins and
 aggregations on distributed tables; the driver only sees whether any label
@@ -25,10 +30,29 @@ from pyspark.sql import functions as F
 from keystate.session import fresh_dir
 
 
-def connected_components(edges: DataFrame, node: str = "person", group: str = "family", max_rounds: int = 100) -> DataFrame:
+def _step(e: DataFrame, labels: DataFrame) -> DataFrame:
+    """Propagation through the groups, hooking of label owners, one pointer jump."""
+    group_label = e.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
+    via_groups = e.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("cand"))
+    stepped = labels.join(via_groups, "n", "left").select(
+        "n", F.least(F.col("label"), F.coalesce("cand", F.col("label"))).alias("label")
+    )
+    hooks = labels.join(via_groups, "n").groupBy(F.col("label").alias("n")).agg(F.min("cand").alias("hook"))
+    stepped = stepped.join(hooks, "n", "left").select(
+        "n", F.least(F.col("label"), F.coalesce("hook", F.col("label"))).alias("label")
+    )
+    owner = stepped.select(F.col("n").alias("label"), F.col("label").alias("jump"))
+    return stepped.join(owner, "label", "left").select(
+        "n", F.least(F.col("label"), F.coalesce("jump", F.col("label"))).alias("label")
+    )
+
+
+def connected_components(edges: DataFrame, node: str = "person", group: str = "family") -> DataFrame:
     """``node, component`` where component is the smallest node id in its component.
 
-    ``edges`` holds one row per (node, group) membership.
+    ``edges`` holds one row per (node, group) membership.  Labels only ever
+    decrease, so the rounds stop once a round changes none; there is no round
+    limit.
     """
     spark = edges.sparkSession
     root = fresh_dir(spark, "components")
@@ -40,19 +64,12 @@ def connected_components(edges: DataFrame, node: str = "person", group: str = "f
 
     e = cut(edges.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct(), "edges")
     labels = cut(e.select("n").distinct().withColumn("label", F.col("n")), "round-0")
-    for i in range(1, max_rounds + 1):
-        group_label = e.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        via_groups = e.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("cand"))
-        stepped = labels.join(via_groups, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce("cand", F.col("label"))).alias("label")
-        )
-        owner = stepped.select(F.col("n").alias("label"), F.col("label").alias("jump"))
-        jumped = stepped.join(owner, "label", "left").select(
-            "n", F.least(F.col("label"), F.coalesce("jump", F.col("label"))).alias("label")
-        )
-        jumped = cut(jumped, f"round-{i}")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+    i = 0
+    while True:
+        i += 1
+        stepped = cut(_step(e, labels), f"round-{i}")
+        changed = stepped.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).limit(1).count()
+        labels = stepped
         if changed == 0:
             break
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))

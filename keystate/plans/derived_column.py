@@ -22,6 +22,7 @@ from keystate.sources.topics import as_topic_records, read_topic, write_quaranti
 
 OUTPUT_TOPIC = "table-output"
 ROW_COLUMNS = ["partition", "offset", "key", "a", "b", "c"]
+ROWS_SCHEMA = "partition int, offset bigint, key string, a bigint, b bigint, c bigint"
 
 
 def derive(raw: DataFrame) -> DataFrame:
@@ -43,17 +44,21 @@ def output_records(accepted: DataFrame) -> DataFrame:
 
 
 def run_derived_column(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Run the job: write the output topic folder and the quarantine, return the rows."""
+    """Run the job: write the typed rows, the output topic folder and the
+    quarantine; return the rows.  Records are decoded once, into ``<out>/rows``
+    (which keeps the raw key bytes for the topic), and the topic is encoded
+    from that table."""
     raw = read_topic(spark, source_dir, "ab_records")
     dec = derive(raw)
-    accepted = dec.where(F.col("reason").isNull())
-    write_topic_folder(output_records(accepted), f"{out_dir}/topic", mode="overwrite")
-    rows = accepted.select("partition", "offset", F.col("k").alias("key"), "a", "b", "c")
+    accepted = dec.where(F.col("reason").isNull()).select("partition", "offset", F.col("k").alias("key"), "a", "b", "c", F.col("key").alias("key_bytes"))
+    accepted.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    written = spark.read.schema(ROWS_SCHEMA + ", key_bytes binary").parquet(f"{out_dir}/rows")
+    write_topic_folder(output_records(written.withColumn("key", F.col("key_bytes"))), f"{out_dir}/topic", mode="overwrite")
     rejects = dec.where(F.col("reason").isNotNull()).select(
         "partition", "offset", F.col("k").alias("key"), codec.decode_utf8("value").alias("value"), "reason"
     )
     write_quarantine(rejects, f"{out_dir}/quarantine")
-    return rows
+    return written.select(*ROW_COLUMNS)
 
 
 def derived_column_job(spark: SparkSession, base: str) -> DataFrame:

@@ -43,9 +43,9 @@ def decode_family_snapshots(spark: SparkSession, base: str) -> DataFrame:
 def reject_malformed_records(spark: SparkSession, base: str) -> DataFrame:
     """Rejected snapshots ``partition, offset, key, value, reason``, also written
     to a quarantine folder."""
-    rejects = snapshot_rejects(read_topic(spark, base, SNAPSHOT_TABLE))
-    write_quarantine(rejects, fresh_dir(spark, "snapshot_quarantine"))
-    return rejects
+    out = fresh_dir(spark, "snapshot_quarantine")
+    write_quarantine(snapshot_rejects(read_topic(spark, base, SNAPSHOT_TABLE)), out)
+    return spark.read.schema("partition int, offset bigint, key string, value string, reason string").parquet(out)
 
 
 def ordered_changes(snaps: DataFrame) -> DataFrame:
@@ -86,14 +86,23 @@ def changelog(spark: SparkSession, base: str) -> DataFrame:
     return m.membership_changelog(stage_one(spark, base))
 
 
+INDEX_SCHEMA = "partition int, offset bigint, id string, family_states array<array<string>>"
+
+
 def run_membership_index(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Run the index: quarantine rejects, write person records to a topic folder."""
+    """Run the index: quarantine rejects, write person records to a topic folder.
+
+    The changelog is computed once into ``<out>/rows``; the topic records are
+    encoded from that table and the table is returned.
+    """
     raw = read_topic(spark, source_dir, SNAPSHOT_TABLE)
     write_quarantine(snapshot_rejects(raw), f"{out_dir}/quarantine")
     rows = m.membership_changelog(m.snapshot_rows(ordered_changes(valid_snapshots(raw)), ["ord", "partition", "offset"]))
-    records = as_topic_records(rows, F.encode("id", "UTF-8"), F.encode(codec.person_json("id", "family_states"), "UTF-8"), OUTPUT_TOPIC)
+    rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    written = spark.read.schema(INDEX_SCHEMA).parquet(f"{out_dir}/rows")
+    records = as_topic_records(written, F.encode("id", "UTF-8"), F.encode(codec.person_json("id", "family_states"), "UTF-8"), OUTPUT_TOPIC)
     write_topic_folder(records, f"{out_dir}/topic")
-    return rows
+    return written
 
 
 def membership_index_job(spark: SparkSession, base: str) -> DataFrame:
@@ -116,7 +125,7 @@ def person_topic_snapshot(spark: SparkSession, base: str) -> DataFrame:
     records = fs.select(F.encode("id", "UTF-8").alias("key"), F.encode(codec.person_json("id", "family_states"), "UTF-8").alias("value"))
     out = fresh_dir(spark, "person_topic")
     write_topic_folder(as_topic_records(records, F.col("key"), F.col("value"), OUTPUT_TOPIC), out)
-    return records
+    return spark.read.schema("key binary, value binary").parquet(out)
 
 
 def run_backfill(spark: SparkSession, source_dir: str, table_root: str) -> DataFrame:
