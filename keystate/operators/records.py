@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from keystate.functions import codec
 
 
-def _settle(df: DataFrame) -> DataFrame:
+def _settle(df: DataFrame, raw_columns: list[str]) -> DataFrame:
     """Evaluate the decoded columns once.
 
     Callers filter on ``reason``; the optimizer would push that filter below
     the decoding projection and inline the JSON parse into the filter, running
-    it twice.  Passing the row through a one-element ``inline`` (a generator)
-    keeps the filter above the projection.
+    it twice.  Emitting the decoded columns from a one-element ``inline`` (a
+    generator) keeps such filters above the projection, while the raw columns
+    pass through unchanged, so filters on them still reach the scan.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    decoded = [c for c in df.columns if c not in raw_columns]
+    return df.select(*raw_columns, F.inline(F.array(F.struct(*[F.col(c) for c in decoded]))))
 
 
 def decode_text(raw: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def decode_text(raw: DataFrame) -> DataFrame:
         codec.decode_utf8("value").alias("v"),
         F.col("timestamp").alias("ts"),
         F.when(F.col("key").isNull() | F.col("value").isNull(), F.lit("null_record")).alias("reason"),
-    ))
+    ), raw.columns)
 
 
 def decode_long_record(raw: DataFrame, fields: list[str], require_key: bool = True) -> DataFrame:
@@ -59,7 +61,7 @@ def decode_long_record(raw: DataFrame, fields: list[str], require_key: bool = Tr
     )
     return _settle(typed.select(
         *raw.columns, "k", "ts", *[F.when(F.col("reason").isNull(), F.col(f"_{f}")).alias(f) for f in fields], "reason"
-    ))
+    ), raw.columns)
 
 
 def decode_snapshots(raw: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def decode_snapshots(raw: DataFrame) -> DataFrame:
         "elems",
         "types",
         reason.alias("reason"),
-    ).withColumn("members", F.when(F.col("reason").isNull(), codec.member_set(F.col("elems")))))
+    ).withColumn("members", F.when(F.col("reason").isNull(), codec.member_set(F.col("elems")))), raw.columns)
 
 
 def valid_snapshots(raw: DataFrame) -> DataFrame:

@@ -48,10 +48,6 @@ def topic_dir(tables: dict[str, list[tuple]]) -> str:
     return base
 
 
-def empty_tables(*names: str) -> dict[str, list]:
-    return {n: [] for n in names}
-
-
 def test_pair_join_reference_case(spark):
     # Two keys, records interleaved across the two topics (arrival = offset order).
     base = topic_dir({
