@@ -178,3 +178,29 @@ def test_upsert_deletes_and_skips(spark):
     assert table == {"k1": 9, "k2": 7, "k3": None}
     history = {r.key: (r.upserts, r.deletes, r.revivals, r.live) for r in upserts.upsert_key_history(spark, base).collect()}
     assert history == {"k1": (2, 1, 1, True), "k2": (1, 0, 0, True), "k3": (1, 0, 0, True)}
+
+
+def test_typed_table_is_queryable_with_sql(spark, small):
+    from keystate.plans import latest_product as lp
+
+    lp.scan_topic_table(spark, small, view="a_table_test")
+    # The query keeps each key's newest row by event time, as the latest-per-key job does.
+    newest = spark.sql(
+        """SELECT key, a FROM (SELECT key, a, row_number() OVER (PARTITION BY key ORDER BY event_time DESC, `offset` DESC) AS rn
+           FROM a_table_test WHERE key IS NOT NULL) WHERE rn = 1"""
+    )
+    assert {tuple(r) for r in newest.collect()} == {(r.key, r.a) for r in lp.latest_per_key(spark, small).collect()}
+
+
+def test_pair_join_with_a_caller_combiner(spark):
+    from pyspark.sql import functions as F
+
+    from keystate.operators.pair_join import latest_pair_join, tag_sides
+    from keystate.operators.records import decode_text
+    from keystate.sources.topics import read_topic
+
+    base = topic_dir({"left_texts": [("k", "L1", 1, 0), ("k", "L2", 3, 1)], "right_texts": [("k", "R1", 2, 0)]})
+    left = decode_text(read_topic(spark, base, "left_texts"))
+    right = decode_text(read_topic(spark, base, "right_texts"))
+    pairs = latest_pair_join(tag_sides(left, right, "k", ["v"]), combine=lambda l, r: F.concat(r["v"], F.lit("+"), l["v"]))
+    assert sorted(r.value for r in pairs.collect()) == ["R1+L1", "R1+L2"]
