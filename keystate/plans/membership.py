@@ -92,12 +92,16 @@ INDEX_SCHEMA = "partition int, offset bigint, id string, family_states array<arr
 def run_membership_index(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Run the index: quarantine rejects, write person records to a topic folder.
 
-    The changelog is computed once into ``<out>/rows``; the topic records are
+    Stage 1 is written once to ``<out>/stage1`` (the changelog reads it three
+    ways, and a written table keeps decoding from running three times); the
+    changelog is computed once into ``<out>/rows``; the topic records are
     encoded from that table and the table is returned.
     """
     raw = read_topic(spark, source_dir, SNAPSHOT_TABLE)
     write_quarantine(snapshot_rejects(raw), f"{out_dir}/quarantine")
-    rows = m.membership_changelog(m.snapshot_rows(ordered_changes(valid_snapshots(raw)), ["ord", "partition", "offset"]))
+    stage1 = m.snapshot_rows(ordered_changes(valid_snapshots(raw)), ["ord", "partition", "offset"])
+    stage1.write.mode("overwrite").parquet(f"{out_dir}/stage1")
+    rows = m.membership_changelog(spark.read.schema(stage1.schema).parquet(f"{out_dir}/stage1"))
     rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
     written = spark.read.schema(INDEX_SCHEMA).parquet(f"{out_dir}/rows")
     records = as_topic_records(written, F.encode("id", "UTF-8"), F.encode(codec.person_json("id", "family_states"), "UTF-8"), OUTPUT_TOPIC)
