@@ -78,7 +78,7 @@ def derived_column_hourly_totals(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- SQL restatements (DuckDB), checked by the tests ---------------------------
 
 DERIVED_ROWS_SQL = f"""
 SELECT "partition", "offset", k AS key, a, b, {sql_blocks.wrap64('CAST(a AS HUGEINT) + b')} AS c

@@ -245,7 +245,7 @@ def approx_distinct_persons(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- SQL restatements (DuckDB), checked by the tests ---------------------------
 
 FAMILY_LATEST_SNAPSHOT_SQL = f"""SELECT family, ts, members, CAST(len(members) AS INTEGER) AS size FROM ({sql_blocks.current_sets()})"""
 

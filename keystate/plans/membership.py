@@ -184,7 +184,7 @@ def snapshot_reasons(spark: SparkSession, base: str) -> DataFrame:
     return decode_snapshots(read_topic(spark, base, SNAPSHOT_TABLE))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- SQL restatements (DuckDB), checked by the tests ---------------------------
 
 DECODE_FAMILY_SNAPSHOTS_SQL = f"""SELECT "partition", "offset", family AS key, ts, members FROM ({sql_blocks.snapshots()})"""
 

@@ -1,6 +1,6 @@
-"""Building blocks of the reference SQL (DuckDB dialect) that tests compare jobs with.
+"""Building blocks of the SQL restatements (DuckDB dialect) that tests compare jobs with.
 
-The reference queries restate each job's rules in plain SQL over the raw
+These SQL statements restate each job's rules in plain SQL over the raw
 topic tables, registered as views under their table names.  These helpers
 return SQL text for the rules every query shares: UTF-8 decoding with U+FFFD
 for a bad tail, JSON integer fields, and the accepted family snapshots.

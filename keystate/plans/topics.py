@@ -234,7 +234,7 @@ def key_update_rate_anomalies(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB, over the raw tables registered as views) ----------
+# --- SQL restatements (DuckDB, over the raw tables registered as views) ------
 
 ALL_TOPICS_SQL = " UNION ALL ".join(f"SELECT * FROM {t}" for t in TOPIC_TABLES)
 

@@ -1,4 +1,4 @@
-"""Run a job in Spark and its reference SQL in DuckDB, and compare the rows."""
+"""Run a job in Spark and its SQL restatement in DuckDB, and compare the rows."""
 
 from __future__ import annotations
 

@@ -48,7 +48,7 @@ def topic_dir(tables: dict[str, list[tuple]]) -> str:
     return base
 
 
-def test_pair_join_reference_case(spark):
+def test_pair_join_interleaved_keys(spark):
     # Two keys, records interleaved across the two topics (arrival = offset order).
     base = topic_dir({
         "left_texts": [("a", "1: first a", 100, 0), ("a", "1: second a", 300, 1), ("b", "1: first b", 500, 2)],
@@ -65,7 +65,7 @@ def test_mirrored_join_forms(spark):
     assert rows[2] == json.dumps('Join 2:y\\n\ttab x "q"', ensure_ascii=False)
 
 
-def test_latest_state_changelog_reference_case(spark):
+def test_latest_state_changelog_sequence(spark):
     base = topic_dir({
         "a_updates": [("key1", '{"a": 1}', 1, 0), ("key2", '{"a": 2}', 6, 1)],
         "b_updates": [("key2", '{"b": 2}', 2, 0), ("key2", '{"b": -2}', 3, 1), ("key1", '{"b": 1}', 4, 2), ("key1", '{"b": -1}', 5, 3)],
