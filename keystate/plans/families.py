@@ -17,7 +17,7 @@ from keystate.functions.timefns import millis_between, utc_date, utc_hour
 from keystate.operators import membership as m
 from keystate.operators.graph import connected_components
 from keystate.operators.latest import latest_by
-from keystate.operators.scan import Running, offset_chunk, running
+from keystate.operators.scan import Running, offset_chunk, running, time_chunk
 from keystate.operators.records import decode_snapshots
 from keystate.plans import sql_blocks
 from keystate.plans.membership import SNAPSHOT_TABLE, snapshots
@@ -192,16 +192,25 @@ def membership_daily_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _spans(changed: DataFrame, order: list[str]) -> DataFrame:
-    """Open and close events per (family, person) paired in ``order``."""
+    """Open and close events per (family, person), paired.
+
+    A person's events in a family alternate open, close, open... (nobody can
+    leave before joining), so the k-th close ends the k-th open.  Both are
+    numbered with a running count and joined on (family, person, k); no
+    window spans a whole (family, person) history.
+    """
     opens = changed.select("family", "ts", "offset", "partition", F.explode("added").alias("person"), F.lit(True).alias("is_open"))
     closes = changed.select("family", "ts", "offset", "partition", F.explode("removed").alias("person"), F.lit(False).alias("is_open"))
-    w = Window.partitionBy("family", "person").orderBy(*order)
-    ev = opens.unionByName(closes)
-    return ev.select(
-        "*",
-        F.lead("ts").over(w).alias("close_ts"),
-        F.lead("offset").over(w).alias("close_offset"),
-    ).where("is_open")
+    chunk = time_chunk("ts") if order[0] == "ts" else offset_chunk()
+    numbered = running(opens.unionByName(closes), ["family", "person"], order, chunk, [
+        Running("n_open", "count", F.when(F.col("is_open"), F.lit(1))),
+        Running("n_close", "count", F.when(~F.col("is_open"), F.lit(1))),
+    ])
+    o = numbered.where("is_open").select("family", "person", F.col("n_open").alias("k"), "ts", "offset", "partition")
+    c = numbered.where(~F.col("is_open")).select(
+        "family", "person", F.col("n_close").alias("k"), F.col("ts").alias("close_ts"), F.col("offset").alias("close_offset")
+    )
+    return o.join(c, ["family", "person", "k"], "left")
 
 
 def membership_history_scd(spark: SparkSession, base: str) -> DataFrame:

@@ -70,3 +70,20 @@ def test_jobs_with_segmented_scans(spark, small, always_segment):
     assert got == model.text_pair_join(small)
     got = {(r.partition, r.offset, r.id, json.dumps(r.family_states)) for r in membership.membership_index_job(spark, small).collect()}
     assert got == model.membership_index(small)[0]
+
+
+def test_more_jobs_with_segmented_scans(spark, small, always_segment):
+    import sql_check
+    from keystate.plans import families, text_join, topics, upserts
+
+    con = sql_check.duck(small)
+    for job, sql in [
+        (families.membership_intervals, families.MEMBERSHIP_INTERVALS_SQL),
+        (families.membership_history_scd, families.MEMBERSHIP_HISTORY_SCD_SQL),
+        (families.family_out_of_order_snapshots, families.FAMILY_OUT_OF_ORDER_SNAPSHOTS_SQL),
+        (topics.late_record_report, topics.LATE_RECORD_REPORT_SQL),
+        (upserts.upsert_key_history, upserts.UPSERT_KEY_HISTORY_SQL),
+        (text_join.pair_join_match_stats, text_join.PAIR_JOIN_MATCH_STATS_SQL),
+    ]:
+        spark_only, sql_only = sql_check.compare(job(spark, small), con, sql)
+        assert not spark_only and not sql_only, job.__name__
