@@ -83,7 +83,7 @@ def test_latest_product_stream_restarts(spark, small, cut_small, tmp_path):
             os.link(f"{cut_small}/{name}/{f}", f"{first}/{name}/{f}")
     for q in jobs.start_latest_product(stream(spark, first, "a_updates"), stream(spark, first, "b_updates"), root):
         jobs._await(q)
-    got = {tuple(r) for r in tables.read_current(spark, root, "key string, product bigint").collect()}
+    got = {tuple(r) for r in tables.read_bucketed(spark, root, "key string, product bigint").collect()}
     assert got == model.latest_product(small)
 
 
@@ -110,7 +110,7 @@ def test_membership_index_stream(spark, small, cut_small, tmp_path):
 def test_latest_per_key_stream(spark, small, cut_small, tmp_path):
     root = str(tmp_path / "latest")
     jobs._await(jobs.start_latest_per_key(stream(spark, cut_small, "a_updates"), root))
-    got = {(r.key, r.offset) for r in tables.read_current(spark, root, jobs.LATEST_SCHEMA).collect()}
+    got = {(r.key, r.offset) for r in tables.read_bucketed(spark, root, jobs.LATEST_SCHEMA).collect()}
     want = {(k, r["offset"]) for k, r in model.latest(model.side(small, "a_updates", "a")).items()}
     assert got == want
 
@@ -118,7 +118,7 @@ def test_latest_per_key_stream(spark, small, cut_small, tmp_path):
 def test_key_sessions_stream(spark, small, cut_small, tmp_path):
     root = str(tmp_path / "sessions")
     jobs._await(jobs.start_key_sessions(stream(spark, cut_small, "a_updates"), root))
-    got = {(r.key, r.session_start, r.session_end, r.records) for r in tables.read_current(spark, root, jobs.SESSION_SCHEMA).collect()}
+    got = {(r.key, r.session_start, r.session_end, r.records) for r in tables.read_bucketed(spark, root, jobs.SESSION_SCHEMA).collect()}
     per_key = defaultdict(list)
     for r in model.side(small, "a_updates", "a"):
         per_key[r["k"]].append(r["ts"])
