@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from keystate.functions import codec
 from keystate.functions.timefns import millis_between, utc_date, utc_hour
-from keystate.operators.latest import latest_by
 from keystate.operators.records import decode_long_record, decode_snapshots
 from keystate.operators.scan import Running, offset_chunk, running
 from keystate.operators.sketches import heavy_hitters
 from keystate.plans import sql_blocks
 from keystate.session import fresh_dir, ship_package
 from keystate.sources import tables
-from keystate.sources.topics import TOPIC_COLUMNS, TOPIC_SCHEMA, TOPIC_TABLES, read_topic, read_topics
+from keystate.sources.topics import TOPIC_COLUMNS, TOPIC_TABLES, read_topic, read_topics
 
 TEXT_TABLES = ["left_texts", "right_texts"]
 # JSON topics and the integer fields their values must carry.

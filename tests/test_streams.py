@@ -11,7 +11,6 @@ import os
 import tempfile
 from collections import defaultdict
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
