@@ -135,3 +135,38 @@ def test_key_sessions_stream(spark, small, cut_small, tmp_path):
             n += 1
         want.add((k, start, prev, n))
     assert got == want
+
+
+def test_derived_column_stream_restart_writes_nothing_twice(spark, small, cut_small, tmp_path):
+    out = str(tmp_path / "derived_restart")
+    part = str(tmp_path / "ab_part")
+    os.makedirs(part)
+    files = sorted(os.listdir(f"{cut_small}/ab_records"))
+    for f in files[:2]:
+        os.link(f"{cut_small}/ab_records/{f}", f"{part}/{f}")
+    jobs._await(jobs.start_derived_column(read_topic_stream(spark, part, 1), out))
+    for f in files[2:]:
+        os.link(f"{cut_small}/ab_records/{f}", f"{part}/{f}")
+    jobs._await(jobs.start_derived_column(read_topic_stream(spark, part, 1), out))
+    rows = jobs.read_batches(spark, f"{out}/rows", jobs.DERIVED_SCHEMA).drop("batch_id").collect()
+    assert len(rows) == len(model.derived_column(small))
+    assert {tuple(r) for r in rows} == model.derived_column(small)
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    root = str(tmp_path / "table")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "key string, product bigint")
+    second = spark.createDataFrame([("a", 5), ("c", 3)], "key string, product bigint")
+    assert tables.upsert_bucketed(spark, root, first, ["key"], 1, buckets=4)
+    assert tables.upsert_bucketed(spark, root, second, ["key"], 2, buckets=4)
+    before = sorted(map(tuple, tables.read_bucketed(spark, root, "key string, product bigint").collect()))
+    assert not tables.upsert_bucketed(spark, root, second, ["key"], 2, buckets=4)
+    assert not tables.upsert_bucketed(spark, root, first, ["key"], 1, buckets=4)
+    after = sorted(map(tuple, tables.read_bucketed(spark, root, "key string, product bigint").collect()))
+    assert before == after == [("a", 5), ("b", 2), ("c", 3)]
+
+    vroot = str(tmp_path / "versioned")
+    assert tables.upsert_merge(spark, vroot, first, ["key"], 1)
+    assert tables.upsert_merge(spark, vroot, second, ["key"], 2)
+    assert not tables.upsert_merge(spark, vroot, first, ["key"], 2)
+    assert sorted(map(tuple, tables.read_current(spark, vroot, "key string, product bigint").collect())) == [("a", 5), ("b", 2), ("c", 3)]
