@@ -315,3 +315,10 @@ SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS
        CAST(timezone('UTC', "timestamp") AS DATE) AS dt
 FROM ({ALL_TOPICS_SQL})
 """
+
+KEY_NORMALIZATION_COLLISIONS_SQL = f"""
+WITH k AS (SELECT topic, {sql_blocks.utf8('key')} AS key, count(*) AS records FROM ({ALL_TOPICS_SQL}) WHERE key IS NOT NULL GROUP BY 1, 2),
+     n AS (SELECT *, lower(nfc_normalize(trim(key, E' \\t\\n\\r\\x0b\\x0c'))) AS norm_key FROM k),
+     g AS (SELECT topic, norm_key FROM n GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT n.topic, n.norm_key, n.key, n.records FROM n JOIN g USING (topic, norm_key)
+"""
