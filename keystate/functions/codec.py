@@ -159,7 +159,7 @@ def element_types(elems: Column) -> Column:
 
 def member_set(elems: Column) -> Column:
     """Distinct member texts sorted by code point (UTF-8 byte order)."""
-    return F.array_sort(F.array_distinct(element_texts(elems)))
+    return F.sort_array(F.array_distinct(element_texts(elems)))
 
 
 # Characters JSON requires to be escaped inside a string, with the escape used

@@ -90,7 +90,7 @@ def last_write_wins(rows: DataFrame, order: list[str]) -> DataFrame:
 
 def final_states(kept: DataFrame) -> DataFrame:
     """Per person: ``family_states``, the sorted list of non-null kept sets."""
-    return kept.groupBy("person").agg(F.array_sort(F.collect_list("members")).alias("family_states"))
+    return kept.groupBy("person").agg(F.sort_array(F.collect_list("members")).alias("family_states"))
 
 
 def membership_changelog(rows: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def membership_changelog(rows: DataFrame) -> DataFrame:
     return (
         scanned.where(F.col("is_query") == 1)
         .groupBy(F.col("q_partition").alias("partition"), F.col("q_offset").alias("offset"), F.col("person").alias("id"))
-        .agg(F.array_sort(F.collect_list(F.col("kept.members"))).alias("family_states"))
+        .agg(F.sort_array(F.collect_list(F.col("kept.members"))).alias("family_states"))
     )
 
 

@@ -154,7 +154,7 @@ def clean_membership_index(spark: SparkSession, base: str) -> DataFrame:
     """Per person, the sets of the families whose newest snapshot holds them."""
     cur = m.current_memberships(snapshots(spark, base))
     return cur.groupBy(F.col("person").alias("id")).agg(
-        F.array_sort(F.collect_list("members")).alias("family_states"),
+        F.sort_array(F.collect_list("members")).alias("family_states"),
         F.count(F.lit(1)).cast("int").alias("families"),
     )
 
