@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame, node: str = "person", group: str = "f
 
     def cut(df: DataFrame, name: str) -> DataFrame:
         path = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return spark.read.parquet(path)
 
     e = cut(edges.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct(), "edges")

@@ -51,9 +51,9 @@ def run_derived_column(spark: SparkSession, source_dir: str, out_dir: str) -> Da
     raw = read_topic(spark, source_dir, "ab_records")
     dec = derive(raw)
     accepted = dec.where(F.col("reason").isNull()).select("partition", "offset", F.col("k").alias("key"), "a", "b", "c", F.col("key").alias("key_bytes"))
-    accepted.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    accepted.write.parquet(f"{out_dir}/rows")
     written = spark.read.schema(ROWS_SCHEMA + ", key_bytes binary").parquet(f"{out_dir}/rows")
-    write_topic_folder(output_records(written.withColumn("key", F.col("key_bytes"))), f"{out_dir}/topic", mode="overwrite")
+    write_topic_folder(output_records(written.withColumn("key", F.col("key_bytes"))), f"{out_dir}/topic", mode="errorifexists")
     rejects = dec.where(F.col("reason").isNotNull()).select(
         "partition", "offset", F.col("k").alias("key"), codec.decode_utf8("value").alias("value"), "reason"
     )

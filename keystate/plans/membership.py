@@ -100,9 +100,9 @@ def run_membership_index(spark: SparkSession, source_dir: str, out_dir: str) ->
     raw = read_topic(spark, source_dir, SNAPSHOT_TABLE)
     write_quarantine(snapshot_rejects(raw), f"{out_dir}/quarantine")
     stage1 = m.snapshot_rows(ordered_changes(valid_snapshots(raw)), ["ord", "partition", "offset"])
-    stage1.write.mode("overwrite").parquet(f"{out_dir}/stage1")
+    stage1.write.parquet(f"{out_dir}/stage1")
     rows = m.membership_changelog(spark.read.schema(stage1.schema).parquet(f"{out_dir}/stage1"))
-    rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    rows.write.parquet(f"{out_dir}/rows")
     written = spark.read.schema(INDEX_SCHEMA).parquet(f"{out_dir}/rows")
     records = as_topic_records(written, F.encode("id", "UTF-8"), F.encode(codec.person_json("id", "family_states"), "UTF-8"), OUTPUT_TOPIC)
     write_topic_folder(records, f"{out_dir}/topic")
@@ -136,12 +136,10 @@ def run_backfill(spark: SparkSession, source_dir: str, table_root: str) -> DataF
     """Rebuild the person table from the earliest offset as a new version.
 
     The new version is written beside the old one and becomes visible only
-    when its commit succeeds; the previous version is kept until then and
-    pruned afterwards (two versions are retained).
+    when its commit succeeds; earlier versions are left in place.
     """
     version = (tables.current_version(spark, table_root) or 0) + 1
     tables.publish(final_state(spark, source_dir), table_root, version)
-    tables.prune_versions(spark, table_root, keep=2)
     return tables.read_current(spark, table_root, STATE_SCHEMA)
 
 

@@ -7,9 +7,9 @@ Without a table format on the classpath, a table is a folder of versions::
 
 A version becomes visible only once Spark's committer has written its
 ``_SUCCESS`` marker, so readers see either a whole old version or a whole new
-one.  Writing version ``n`` again (a replayed micro-batch) replaces only that
-unpublished or identical version, which keeps sinks idempotent.  Old versions
-stay until :func:`prune_versions` removes them after a successful switch.
+one.  A committed version is never written again: a replayed micro-batch is
+recognised and skipped, and only an unfinished attempt at the same version
+(the job's own earlier try) is replaced.  Old versions are left in place.
 """
 
 from __future__ import annotations
@@ -71,14 +71,6 @@ def publish(df: DataFrame, root: str, version: int, partition_by: list[str] | No
     return path
 
 
-def prune_versions(spark: SparkSession, root: str, keep: int = 2) -> None:
-    """Delete all but the newest ``keep`` published versions of a table this job owns."""
-    versions = _published_versions(spark, root)
-    for v in versions[:-keep] if keep else versions:
-        fs, p = _fs(spark, version_path(root, v))
-        fs.delete(p, True)
-
-
 def upsert_merge(spark: SparkSession, root: str, changes: DataFrame, keys: list[str], version: int,
                  delete_col: str | None = None) -> bool:
     """Merge keyed ``changes`` into the table and publish them as ``version``.
@@ -102,7 +94,11 @@ def upsert_merge(spark: SparkSession, root: str, changes: DataFrame, keys: list[
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (reruns replace, never append)."""
+    """Replace only the partitions present in ``df``.
+
+    For folder tables whose contract is that a rerun replaces what the job
+    wrote before (archives, daily snapshots) instead of appending it twice.
+    """
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -130,5 +130,5 @@ def write_kafka(records: DataFrame, bootstrap: str, topic: str) -> None:
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Write rejected records with their reason beside the main output."""
-    rejects.write.mode("overwrite").parquet(path)
+    """Write rejected records with their reason beside the main output (a new folder)."""
+    rejects.write.parquet(path)
