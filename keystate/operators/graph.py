@@ -15,8 +15,8 @@ fixpoint every person's label is at most its neighbours' and its label
 owner's, so a component shares one label, its smallest id.
 
 Rounds repeat until no label changes.  Each round is a few joins and
-aggregations on distributed tables; the driver only sees whether any label
-changed.  Every round's labels are written to the shared working folder and
+aggregations on distributed tables, written once with a per-person
+``changed`` flag; the driver only checks whether any flag is set.  Every round's labels are written to the shared working folder and
 read back: that cuts lineage (a lost executor recomputes from the last round,
 not from the start) and also resets the optimizer's size estimates, which a
 checkpoint would carry over and square on every round of self-joins.
@@ -67,9 +67,9 @@ def connected_components(edges: DataFrame, node: str = "person", group: str = "f
     i = 0
     while True:
         i += 1
-        stepped = cut(_step(e, labels), f"round-{i}")
-        changed = stepped.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = stepped
-        if changed == 0:
+        stepped = _step(e, labels).join(labels.withColumnRenamed("label", "old"), "n")
+        flagged = cut(stepped.select("n", "label", (F.col("label") != F.col("old")).alias("changed")), f"round-{i}")
+        labels = flagged.select("n", "label")
+        if flagged.where("changed").limit(1).count() == 0:
             break
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
