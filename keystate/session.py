@@ -16,8 +16,8 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_LOCAL_ROOT: dict[int, str] = {}
-_SHIPPED: set[int] = set()
+_LOCAL_ROOT: dict[str, str] = {}
+_SHIPPED: set[str] = set()
 
 
 def build_session(master: str = "local[*]", partitions: int = 8, app: str = "keystate") -> SparkSession:
@@ -55,8 +55,10 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    key = id(spark.sparkContext)
+    key = spark.sparkContext.applicationId
     if key not in _LOCAL_ROOT:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         _LOCAL_ROOT[key] = tempfile.mkdtemp(prefix="keystate-")
         spark.sparkContext.setCheckpointDir(_LOCAL_ROOT[key])
     return _LOCAL_ROOT[key]
@@ -73,7 +75,7 @@ def ship_package(spark: SparkSession) -> None:
     Jobs that run pandas functions on executors call this once per session; the
     package is zipped on the driver and distributed with ``addPyFile``.
     """
-    key = id(spark.sparkContext)
+    key = spark.sparkContext.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
