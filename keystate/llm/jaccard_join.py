@@ -299,6 +299,20 @@ def similar_documents(
     )
 
 
+def one_of_each_group(spark: SparkSession, docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """``docs`` with all its columns, keeping of each group of linked documents the one with the smallest id.
+
+    Rows that share an id are one document, of which the smallest row stays.  Rows without
+    an id stay.
+    """
+    found = similar_documents(spark, docs, settings).checkpoint()
+    later = found.where("component_id < doc_id").select("doc_id").distinct()
+    repeated = found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    kept = docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select("row.*"))
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups the ``documents`` table by three-word shingles at a similarity of 0.9."""
     return similar_documents(spark, spark.read.parquet(f"{folder}/documents.parquet"), JoinSettings(words=3, percent=90))

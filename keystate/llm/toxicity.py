@@ -162,24 +162,38 @@ def predict(texts: list[str | None], model: ChainModel) -> np.ndarray:
     return _sigmoid(4 * earlier)
 
 
+def toxic_chances(spark: SparkSession, text: Column, model: ChainModel) -> Column:
+    """Probabilities of the model's categories for a text column, as an array in their order."""
+    ship_package(spark)
+
+    @F.pandas_udf("array<double>")
+    def chances(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(predict(texts.tolist(), model)))
+
+    return chances(text.cast("string"))
+
+
+def is_toxic(chances: Column, text: Column, model: ChainModel) -> Column:
+    """Whether the first category reaches its threshold; a null or empty text is not toxic."""
+    return (F.coalesce(text.cast("string"), F.lit("")) != "") & (chances[0] >= model.thresholds[0])
+
+
 def score_documents(
     spark: SparkSession, docs: DataFrame, model: ChainModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: doc_id, p_<category> for each category, and ``toxic``.
 
-    ``toxic`` is true if the first category reaches its threshold.  A null or empty text is
-    not toxic.  Repeated rows are scored each; other columns of ``docs`` are ignored.
+    Repeated rows are scored each; other columns of ``docs`` are ignored.
     """
-    ship_package(spark)
+    text = F.col(text_col)
+    scored = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), toxic_chances(spark, text, model).alias("p"))
+    each = [F.col("p")[i].alias(f"p_{c}") for i, c in enumerate(model.categories)]
+    return scored.select("doc_id", *each, is_toxic(F.col("p"), F.col("text"), model).alias("toxic"))
 
-    @F.pandas_udf("array<double>")
-    def chances(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(predict(texts.tolist(), model)))
 
-    text = F.col(text_col).cast("string")
-    scored = docs.select(F.col(id_col).alias("doc_id"), (F.coalesce(text, F.lit("")) != "").alias("filled"), chances(text).alias("p"))
-    each = [F.col("p")[i].alias(f"p_{c}") for i, c in enumerate(model.categories)]
-    return scored.select("doc_id", *each, (F.col("filled") & (F.col("p")[0] >= model.thresholds[0])).alias("toxic"))
+def without_toxic(spark: SparkSession, docs: DataFrame, model: ChainModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with all its columns, without the rows whose text is toxic."""
+    return docs.where(~is_toxic(toxic_chances(spark, F.col(text_col), model), F.col(text_col), model))
 
 
 #: The categories of the ``labels`` table, the general one first: toxic, toxic prose, toxic junk.
