@@ -44,7 +44,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id and token ids of every document, with the vocabulary in the folder ``TOKENIZER_DIR``."""
     tokenizer = bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return bpe.encode_documents(docs, tokenizer).select("doc_id", "ids")
+    return bpe.encode_documents(docs, tokenizer, decode=False)
 
 
 STAGES = [

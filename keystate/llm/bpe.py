@@ -13,20 +13,22 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from itertools import chain
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystate.session import ship_package
 
 #: The word pattern of byte-level BPE vocabularies.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_PIECES = 400_000
+CACHED_PIECES = 150_000
 LONGEST_CACHED = 64
+ROWS_AT_ONCE = 200
 LONG_FRAGMENT = 100
 ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
@@ -41,16 +43,22 @@ def _alphabet() -> dict[str, int]:
 
 
 class _Pieces(dict):
-    """Ids of the pieces seen so far, encoded on first sight; emptied when full."""
+    """Ids of the pieces seen so far as packed 32-bit numbers, encoded on first sight.
+
+    When full, the pieces of the last round are kept aside, so that frequent ones survive.
+    """
 
     def __init__(self, encode):
         super().__init__()
-        self.encode = encode
+        self.encode, self.last_round = encode, {}
 
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self.encode(piece.encode("utf-8", "replace"))
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.last_round.get(piece)
+        if ids is None:
+            ids = array("i", self.encode(piece.encode("utf-8", "replace"))).tobytes()
         if len(piece) <= LONGEST_CACHED:
             if len(self) >= CACHED_PIECES:
+                self.last_round = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -144,14 +152,13 @@ class ByteBpe:
         if not text:
             return np.empty(0, dtype=np.int32)
         parts = self.special_pattern.split(text) if self.special_pattern else [text]
-        if len(parts) == 1:
-            pieces = map(self.pieces.__getitem__, PIECES.findall(text))
-        else:
-            pieces = chain.from_iterable(
-                [[self.special[p]]] if k % 2 else map(self.pieces.__getitem__, PIECES.findall(p))
-                for k, p in enumerate(parts)
-            )
-        return np.fromiter(chain.from_iterable(pieces), dtype=np.int32)
+        packed = []
+        for k, part in enumerate(parts):  # every second part is a special token
+            if k % 2:
+                packed.append(array("i", [self.special[part]]).tobytes())
+            else:
+                packed.append(b"".join(map(self.pieces.__getitem__, PIECES.findall(part))))
+        return np.frombuffer(b"".join(packed), dtype=np.int32)
 
     def decode(self, ids) -> str:
         """The text of token ids, special tokens included; broken UTF-8 becomes U+FFFD."""
@@ -159,38 +166,13 @@ class ByteBpe:
 
 
 class Tokenizer:
-    """Encoding and decoding as column functions.
-
-    The vocabulary file is read where the query is planned and sent to each executor
-    once; its size is fixed.  Null texts encode to an empty list, null lists decode to
-    an empty text.
-    """
+    """A vocabulary file, read where the query is planned and sent to each executor once; its size is fixed."""
 
     def __init__(self, spark: SparkSession, path: str):
         ship_package(spark)
         with open(path, encoding="utf-8") as f:
             self.definition = spark.sparkContext.broadcast(f.read())
 
-    def encode(self, text: Column) -> Column:
-        shared = self.definition
-
-        @F.pandas_udf("array<int>")
-        def encode(texts: pd.Series) -> pd.Series:
-            bpe = _loaded(shared)
-            return pd.Series([bpe.encode(t) for t in texts])
-
-        return encode(text)
-
-    def decode(self, ids: Column) -> Column:
-        shared = self.definition
-
-        @F.pandas_udf("string")
-        def decode(lists: pd.Series) -> pd.Series:
-            bpe = _loaded(shared)
-            return pd.Series(["" if x is None else bpe.decode(x) for x in lists], dtype=object)
-
-        return decode(ids)
-
 
 _LOADED: dict[int, ByteBpe] = {}
 
@@ -204,15 +186,31 @@ def _loaded(shared) -> ByteBpe:
     return _LOADED[key]
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, ids (token ids of the whole text), decoded (their text).
+def encode_documents(
+    docs: DataFrame, tokenizer: Tokenizer, id_col: str = "doc_id", text_col: str = "text", decode: bool = True
+) -> DataFrame:
+    """One row per document: doc_id, ids (token ids of the whole text) and, on request, decoded (their text).
 
     A null or empty text has no ids and decodes to an empty text.  Repeated rows are
     encoded each; other columns of ``docs`` are ignored.
     """
+    shared = tokenizer.definition
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _loaded(shared)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(at, ROWS_AT_ONCE)
+                ids = [bpe.encode(t) for t in rows.column(1).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                columns = [rows.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))]
+                if decode:
+                    columns.append(pa.array([bpe.decode(x) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][: len(columns)])
+
     named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    encoded = named.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "ids", tokenizer.decode(F.col("ids")).alias("decoded"))
+    schema = f"doc_id {named.schema['doc_id'].dataType.simpleString()}, ids array<int>" + ", decoded string" * decode
+    return named.mapInArrow(encode, schema)
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:
