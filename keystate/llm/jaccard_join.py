@@ -33,6 +33,7 @@ from keystate.session import ship_package, work_root
 
 BAND = 1.25
 SPARE_PARTS = 1
+ROWS_AT_ONCE = 250
 
 
 @dataclass(frozen=True)
@@ -161,8 +162,8 @@ def _describe(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = batch.iloc[at : at + 1000]
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.iloc[at : at + ROWS_AT_ONCE]
                 sets = [shingle_set(t, settings.words) for t in rows["text"]]
                 raw = b"".join(hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets)
                 both = np.frombuffer(raw, dtype=np.int64).reshape(-1, 2)
@@ -178,12 +179,16 @@ def _describe(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 def _candidate_sets(docs: DataFrame, regions: DataFrame, settings: JoinSettings) -> DataFrame:
     """node, region, size and shingles of the documents that stand for their set in a region."""
 
-    @F.pandas_udf("array<long>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, settings.words).view(np.int64) for t in texts])
-
-    chosen = docs.join(regions, F.col("doc_id") == F.col("node"))
-    return chosen.select("node", "region", shingles("text").alias("shingles")).withColumn("size", F.size("shingles")).where("size > 0")
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.iloc[at : at + ROWS_AT_ONCE]
+                sets = [shingle_set(t, settings.words).view(np.int64) for t in rows["text"]]
+                yield pd.DataFrame({"node": rows["node"].array, "region": rows["region"].array, "shingles": sets, "size": [len(s) for s in sets]})
+
+    chosen = docs.join(regions, F.col("doc_id") == F.col("node")).select("node", "region", "text")
+    node = chosen.schema["node"].dataType.simpleString()
+    return chosen.mapInPandas(shingles, f"node {node}, region string, shingles array<long>, size int").where("size > 0")
 
 
 def _weights(members: DataFrame, settings: JoinSettings) -> DataFrame:
