@@ -34,6 +34,7 @@ from keystate.session import ship_package, work_root
 BAND = 1.25
 SPARE_PARTS = 1
 ROWS_AT_ONCE = 250
+FILTER_BITS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -177,18 +178,35 @@ def _describe(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _candidate_sets(docs: DataFrame, regions: DataFrame, settings: JoinSettings) -> DataFrame:
-    """node, region, size and shingles of the documents that stand for their set in a region."""
+    """node, region, size and shingles of the documents that stand for their set in a region.
+
+    A bit field of fixed size, one bit per hashed id, tells most other documents apart before
+    anything is shuffled, so that only shingle sets travel, not all texts.
+    """
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
+    fields = regions.groupBy(F.bitmap_bucket_number(place("node")).alias("at")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place("node"))).alias("bits")
+    )
+    filled = {r["at"]: np.unpackbits(np.frombuffer(r["bits"], dtype=np.uint8), bitorder="little") for r in fields.collect()}
+    width = 8 * 4096
+    bits = np.zeros(FILTER_BITS, dtype=np.uint8)
+    for at, field in filled.items():
+        bits[(at - 1) * width : at * width] = field
+    packed = np.packbits(bits, bitorder="little")
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), ROWS_AT_ONCE):
-                rows = batch.iloc[at : at + ROWS_AT_ONCE]
+            at = batch["place"].to_numpy() - 1
+            batch = batch[(packed[at >> 3] >> (at & 7).astype(np.uint8) & 1) > 0]
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.iloc[start : start + ROWS_AT_ONCE]
                 sets = [shingle_set(t, settings.words).view(np.int64) for t in rows["text"]]
-                yield pd.DataFrame({"node": rows["node"].array, "region": rows["region"].array, "shingles": sets, "size": [len(s) for s in sets]})
+                yield pd.DataFrame({"node": rows["doc_id"].array, "shingles": sets, "size": [len(s) for s in sets]})
 
-    chosen = docs.join(regions, F.col("doc_id") == F.col("node")).select("node", "region", "text")
-    node = chosen.schema["node"].dataType.simpleString()
-    return chosen.mapInPandas(shingles, f"node {node}, region string, shingles array<long>, size int").where("size > 0")
+    node = docs.schema["doc_id"].dataType.simpleString()
+    known = docs.where("doc_id is not null").select("doc_id", "text", place("doc_id").alias("place"))
+    sets = known.mapInPandas(shingles, f"node {node}, shingles array<long>, size int").where("size > 0")
+    return sets.join(regions, "node").select("node", "region", "shingles", "size")
 
 
 def _weights(members: DataFrame, settings: JoinSettings) -> DataFrame:
