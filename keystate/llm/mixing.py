@@ -147,7 +147,8 @@ def mix_sources(
     limits = limits.select("source_key", "blocks", "repeats", "whole", "last_turn", "last_place").checkpoint()
 
     placed = rows.join(limits, "source_key").withColumn("block", block)
-    extra = (turn < F.col("last_turn")) | ((turn == F.col("last_turn")) & (F.col("place") <= F.col("last_place")))
+    taken = (turn < F.col("last_turn")) | ((turn == F.col("last_turn")) & (F.col("place") <= F.col("last_place")))
+    extra = taken & (F.col("n_tokens") > 0)
     epochs = F.sequence(F.lit(0).cast("long"), F.col("whole") - F.when(extra, 0).otherwise(1))
     used = placed.withColumn("epoch", F.explode(epochs))
     position = _unit(_place(goal.seed, F.col("source_key"), F.col("epoch"), F.col("block")))
