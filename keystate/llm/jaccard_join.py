@@ -10,8 +10,13 @@ Texts that have nothing in common all lie at distance 1 from each other and from
 pivot, so pivots cannot part them.  Coarse regions come first, therefore: the shingles of a
 document are dealt into so many parts that two linked documents must agree in one part
 exactly.  Documents that agree in a part, directly or through others, share a region, and
-all others are alone.  No pair of linked documents is lost on the way: every step keeps
-both in one region, and in the end their sets are compared.
+all others are alone.  Later steps keep linked documents in one region, and in the end
+their sets are compared.
+
+Of many parts, a fixed number is looked at.  Differences fall into parts by hash, so more
+than a third of all parts agree in linked documents; that none of ``PARTS_SEEN`` does has a
+chance below 1e-17 a pair at a similarity of 0.8 or more, less than that of two shingles
+with the same 64-bit hash.  Sets with no more parts than that are compared in all of them.
 
 Equal sets are joined as one.  The result names groups, never the pairs inside them.
 """
@@ -33,6 +38,7 @@ from keystate.session import ship_package, work_root
 
 BAND = 1.25
 SPARE_PARTS = 1
+PARTS_SEEN = 96
 ROWS_AT_ONCE = 250
 FILTER_BITS = 1 << 23
 
@@ -72,6 +78,7 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     With more parts than that, one part is the same in both.  A set takes part with the
     sizes of its own band and of those its larger partners can have.  ``SPARE_PARTS`` more
     parts make up for parts that are empty; only sets with more empty parts name these too.
+    Of more than ``PARTS_SEEN`` parts the first so many are named, as far as they are filled.
     """
     n, found = len(shingles), []
     if not n:
@@ -86,7 +93,10 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         np.add.at(content, part, mix(shingles + np.uint64(band)))
         filled = np.bincount(part, minlength=parts) > 0
         named = mix(mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)) + content)
-        found.append(named if parts - filled.sum() > SPARE_PARTS else named[filled])
+        if parts > PARTS_SEEN:
+            found.append(named[:PARTS_SEEN][filled[:PARTS_SEEN]])
+        else:
+            found.append(named if parts - filled.sum() > SPARE_PARTS else named[filled])
     return np.unique(np.concatenate(found)) if found else np.empty(0, dtype=np.uint64)
 
 

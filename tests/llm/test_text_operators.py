@@ -59,6 +59,19 @@ def test_jaccard_groups_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_linked_sets_share_signatures_at_every_size():
+    draw = np.random.default_rng(5)
+    for percent in (80, 90):
+        for size in (6, 40, 400, 4000):
+            for _ in range(40):
+                union = draw.integers(0, 2**63, size).astype(np.uint64)
+                differ = size * (100 - percent) // 100
+                cut = draw.integers(0, differ + 1)  # differences on one side or on both
+                left, right = np.sort(union[cut:]), np.sort(np.concatenate([union[:cut], union[differ:]]))
+                named = [jaccard_join.part_signatures(s, percent) for s in (left, right)]
+                assert len(np.intersect1d(*named)) or np.array_equal(left, right)
+
+
 def test_bpe_equals_the_tokenizers_library_and_decodes_exactly():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
