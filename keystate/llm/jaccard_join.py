@@ -226,7 +226,13 @@ def _weights(members: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _divide(members: DataFrame, weights: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Deals the documents of large regions to the regions of their pivots, border documents to several."""
+    """Deals the documents of large regions to the regions of their pivots, border documents to several.
+
+    With ``reach`` as the largest distance of linked documents, a pivot holds what lies
+    within ``1 - 2 * reach`` of it, and the window around that.  Documents that are farther
+    from all pivots form one more region, of which a partner nearer to a pivot is no part:
+    the two meet in the window of that pivot.
+    """
     drawn = F.pmod(F.xxhash64("node", "region"), F.lit(settings.pivots))
     pivots = members.groupBy("region", drawn.alias("number")).agg(F.min_by("shingles", F.xxhash64("region", "node")).alias("shingles"))
     chunks = F.greatest(F.ceil(F.col("docs") / 500), F.ceil(F.col("total") / 500_000))
@@ -234,14 +240,16 @@ def _divide(members: DataFrame, weights: DataFrame, settings: JoinSettings) -> D
     left = members.join(spread, "region").withColumn("chunk", F.pmod(F.hash("node"), F.col("chunks")))
     every = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("at_chunk")
     right = pivots.join(spread, "region").select(F.col("region").alias("at_region"), "number", F.col("shingles").alias("around"), every)
-    window = 2 * (1 - settings.percent / 100) + 1e-9
+    reach = 1 - settings.percent / 100
 
     def deal(docs: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
         if docs.empty:
             return pd.DataFrame({"node": [], "region": [], "shingles": [], "size": []})
         distance = pivot_distances(_shingles(docs["shingles"]), _shingles(around["around"]))
-        row, column = np.nonzero(distance <= distance.min(axis=1, keepdims=True) + window)
-        names = [f"{docs['region'].iloc[0]}/{k}" for k in around["number"]]
+        nearest = distance.min(axis=1, keepdims=True)
+        held = distance <= np.minimum(nearest + 2 * reach, 1 - reach) + 1e-9
+        row, column = np.nonzero(np.hstack([held, nearest > 1 - 2 * reach]))
+        names = [f"{docs['region'].iloc[0]}/{k}" for k in [*around["number"], "far"]]
         dealt = docs.iloc[row]
         return pd.DataFrame(
             {"node": dealt["node"].array, "region": [names[c] for c in column], "shingles": dealt["shingles"].array, "size": dealt["size"].array}
