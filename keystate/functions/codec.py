@@ -17,9 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON white space: space, tab, line feed, carriage return.
-JSON_WHITESPACE = " \t\n\r"
-
 # Variant type names (as printed by schema_of_variant) that hold integers.
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -47,12 +44,16 @@ def json_object(text: Column | str) -> Column:
     Null unless ``text`` is one JSON object, optionally surrounded by JSON
     white space.  Broken text, arrays, scalars, the literal ``null``, single
     quotes and empty strings all give null.
+
+    The parser stops at the end of the first value and ignores what follows.
+    The text is therefore parsed as the first element of a list that ends in a
+    hash of the text: anything after the object changes the list.
     """
     t = _col(text)
-    trimmed = F.trim(t, F.lit(JSON_WHITESPACE))
-    braced = trimmed.startswith("{") & trimmed.endswith("}")
-    parsed = F.try_parse_json(t).try_cast("map<string,variant>")
-    return F.when(braced, parsed)
+    seal = F.xxhash64(t)
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), seal.cast("string"), F.lit("]"))).try_cast("array<variant>")
+    alone = (F.size(pair) == 2) & (F.get(pair, F.lit(1)).try_cast("bigint") == seal)
+    return F.when(alone, F.get(pair, F.lit(0)).try_cast("map<string,variant>"))
 
 
 def variant_type(v: Column) -> Column:

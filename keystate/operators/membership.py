@@ -20,17 +20,12 @@ the clean view (each family's newest snapshot by record time).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystate.operators.latest import latest_by
-from keystate.operators.ordering import order_struct, with_arrival
-from keystate.operators.scan import Running, offset_chunk, running, time_chunk
-
-
-def with_order(snapshots: DataFrame) -> DataFrame:
-    """Add ``ord``, the global arrival order ``(arrival, partition, offset)``."""
-    return with_arrival(snapshots, ["family"]).withColumn("ord", order_struct())
+from keystate.operators.ordering import order_struct
+from keystate.operators.scan import Running, running
 
 
 def with_previous(snapshots: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
@@ -41,20 +36,35 @@ def with_previous(snapshots: DataFrame, order_cols: list[str] | None = None) ->
     keeps a hot family spread over many tasks.
     """
     cols = order_cols or ["offset", "partition"]
-    chunk = time_chunk("ts") if cols[0] == "ts" else offset_chunk()
-    prev = Running("_prev", "last", F.struct(F.col("members").alias("m")))
-    scanned = running(snapshots, ["family"], cols, chunk, [prev], include_current=False)
+    return _with_previous(snapshots, cols, [])
+
+
+def _with_previous(snapshots: DataFrame, order: list[str], more: list[Running]) -> DataFrame:
+    prev = Running("_prev", "last", F.struct(F.col("members").alias("m")), before=True)
+    scanned = running(snapshots, ["family"], order, scan_position(order), [prev, *more])
     return scanned.withColumn("prev", F.col("_prev.m")).drop("_prev")
 
 
+def scan_position(order: list[str]) -> Column:
+    """The position along a scan by record time or by offset."""
+    return F.unix_micros("ts") if order[0] == "ts" else F.col("offset")
+
+
 def with_changes(snapshots: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
     """Add ``added`` and ``removed`` against the previous snapshot (sorted, distinct)."""
+    return _changes(with_previous(snapshots, order_cols))
+
+
+def with_ordered_changes(snapshots: DataFrame) -> DataFrame:
+    """:func:`with_changes` by arrival, and ``ord``, the global arrival order
+    ``(arrival, partition, offset)``, from one scan."""
+    arrival = Running("arrival", "max", F.col("ts"))
+    return _changes(_with_previous(snapshots, ["offset", "partition"], [arrival])).withColumn("ord", order_struct())
+
+
+def _changes(walked: DataFrame) -> DataFrame:
     prev = F.coalesce(F.col("prev"), F.array().cast("array<string>"))
-    return (
-        with_previous(snapshots, order_cols)
-        .withColumn("added", F.array_except("members", prev))
-        .withColumn("removed", F.array_except(prev, "members"))
-    )
+    return walked.withColumn("added", F.array_except("members", prev)).withColumn("removed", F.array_except(prev, "members"))
 
 
 def snapshot_rows(changed: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -118,7 +128,7 @@ def membership_changelog(rows: DataFrame) -> DataFrame:
         F.lit(None).cast(facts.schema["cand"].dataType).alias("cand"), "q_partition", "q_offset",
     )
     scanned = running(
-        facts.unionByName(queries), ["person", "family"], ["ord", "is_query"], time_chunk(F.col("ord.arrival")),
+        facts.unionByName(queries), ["person", "family"], ["ord", "is_query"], F.unix_micros("ord.arrival"),
         [Running("kept", "max", F.col("cand"))],
     )
     return (

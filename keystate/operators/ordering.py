@@ -13,16 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keystate.operators.scan import Running, offset_chunk, running
+from keystate.operators.scan import Running, running
 
 
 def with_arrival(df: DataFrame, key_cols: list[str], ts: str = "ts", out: str = "arrival") -> DataFrame:
     """Add ``out``: running max of ``ts`` per ``key_cols`` in offset order.
 
-    Computed as a segmented scan over offset blocks, so a hot key is spread
-    over many tasks.
+    Computed as a segmented scan along the offsets, so a hot key is spread
+    over many tasks.  Pass in only the columns that are needed.
     """
-    return running(df, key_cols, ["offset", "partition"], offset_chunk(), [Running(out, "max", F.col(ts))])
+    return running(df, key_cols, ["offset", "partition"], F.col("offset"), [Running(out, "max", F.col(ts))])
 
 
 def order_struct(arrival: str = "arrival", side: str | None = None) -> Column:

@@ -3,12 +3,12 @@
 A window ``partitionBy(key).orderBy(...)`` sorts every row of a key in one
 task, so a key holding a third of a topic becomes a third of the job in one
 task (adaptive execution splits skewed joins, not windows).  Running max,
-last non-null value and running count are associative, so they can be
-computed as a segmented scan instead:
+last non-null value and running count are associative, so they are computed
+as a segmented scan instead:
 
-1. rows are cut into chunks by a column that follows the scan order (an
-   offset block or a time bucket), so ``(key, chunk)`` partitions stay small
-   even for a hot key;
+1. a key's rows are cut into chunks along a position that follows the scan
+   order (an offset or a time); the width of the chunks comes from the data,
+   so that no chunk holds more than :data:`ROWS_PER_CHUNK` rows of a key;
 2. each chunk is summarised by an aggregate that combines map-side;
 3. a window over the chunk summaries (one row per chunk, small) gives, for
    every chunk, the combined value of all earlier chunks of its key;
@@ -16,10 +16,8 @@ computed as a segmented scan instead:
    that prefix.  The join in step 4 and the window share one hash
    partitioning on ``(key, chunk)``, so the large side is shuffled once.
 
-The result equals the plain window over the whole key.  Below a size
-threshold the segmentation costs more than it saves, so :func:`running`
-uses the plain window when the optimizer estimates the input under
-``keystate.scan.segmentMinBytes`` (default 8 GiB; ``0`` always segments).
+The result equals the plain window over the whole key, and the plan is the
+same at every size.
 """
 
 from __future__ import annotations
@@ -31,108 +29,90 @@ from pyspark.sql import functions as F
 
 from keystate.session import work_root
 
-# Session setting: estimated input size from which scans are segmented.
-SEGMENT_MIN_BYTES_CONF = "keystate.scan.segmentMinBytes"
-DEFAULT_SEGMENT_MIN_BYTES = 8 << 30
-# Offsets per chunk when a scan follows offset order.
-OFFSET_BLOCK = 1 << 16
-# Microseconds per chunk when a scan follows a time column (five minutes).
-TIME_BUCKET_US = 5 * 60 * 1_000_000
+# Most rows of one key that a chunk holds, unless more share one position.
+ROWS_PER_CHUNK = 1 << 16
 
 
 @dataclass(frozen=True)
 class Running:
-    """One running aggregate: ``kind`` is ``max``, ``last`` (non-null) or ``count``."""
+    """One running aggregate: ``kind`` is ``max``, ``last`` (non-null) or ``count``.
+
+    The frame ends at the current row, or with ``before`` at the previous one.
+    """
 
     name: str
     kind: str
     expr: Column
+    before: bool = False
 
 
-def offset_chunk(offset: str = "offset", block: int = OFFSET_BLOCK) -> Column:
-    return F.floor(F.col(offset) / F.lit(block)).cast("bigint")
-
+def _summary(spec: Running, value: Column, order: Column) -> Column:
+    if spec.kind == "max":
+        return F.max(value)
+    if spec.kind == "last":
+        return F.max_by(value, F.when(value.isNotNull(), order))
+    if spec.kind == "count":
+        return F.count(value)
+    raise ValueError(f"unknown running aggregate {spec.kind}")
 
-def time_chunk(ts: Column | str, bucket_us: int = TIME_BUCKET_US) -> Column:
-    t = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(t) / F.lit(bucket_us)).cast("bigint")
 
+def _chunked(base: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Add ``_chunk``, wide enough for few chunks and narrow enough for the hottest key.
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` in bytes, if available."""
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(size if isinstance(size, int) else size.toString())
-    except Exception:
-        return None
-
-
-def should_segment(df: DataFrame) -> bool:
-    setting = df.sparkSession.conf.get(SEGMENT_MIN_BYTES_CONF, None)
-    threshold = int(setting) if setting is not None else DEFAULT_SEGMENT_MIN_BYTES
-    if threshold <= 0:
-        return True
-    size = estimated_bytes(df)
-    return size is None or size >= threshold
+    Each attempt is one aggregate that combines map-side; evenly spread records need two.
+    """
+    per_key = base.groupBy("_key").agg(F.count("*").alias("n"), F.min("_at").alias("low"), F.max("_at").alias("high"))
+    hottest, low, high = per_key.agg(F.max("n"), F.min("low"), F.max("high")).first()
+    if low is None:
+        return base.withColumn("_chunk", F.lit(None).cast("bigint"))
+    width = high - low + 1
+    while True:
+        chunked = base.withColumn("_chunk", F.expr(f"(_at - {low}L) div {width}L"))
+        if hottest <= rows_per_chunk or width == 1:
+            return chunked
+        width = max(1, width * rows_per_chunk // (2 * hottest))
+        narrower = base.groupBy("_key", F.expr(f"(_at - {low}L) div {width}L")).agg(F.count("*").alias("n"))
+        hottest = narrower.agg(F.max("n")).first()[0]
 
 
 def running(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    chunk: Column,
-    specs: list[Running],
-    include_current: bool = True,
-    segmented: bool | None = None,
+    df: DataFrame, keys: list[str], order: list[str], position: Column, specs: list[Running], rows_per_chunk: int = ROWS_PER_CHUNK
 ) -> DataFrame:
     """Add one column per spec: its running value over the key in ``order``.
 
-    ``chunk`` must not decrease along ``order`` within a key.  With
-    ``include_current=False`` the frame ends at the previous row.
-    ``segmented`` forces the plan; by default it follows :func:`should_segment`.
+    ``position`` is a whole number that must not decrease along ``order``
+    within a key.  All columns of ``df`` are written to the shared folder, so
+    pass in only those that are needed.
     """
-    if not (should_segment(df) if segmented is None else segmented):
-        return _plain(df, keys, order, specs, include_current)
-    vals = [F.col(f"_v_{s.name}") for s in specs]
-    # One shuffle on (key, chunk), checkpointed to the shared folder: the chunk
-    # summaries, the join with their prefixes and the local scan all read it,
-    # so the (often expensive) input is computed once and a lost executor
-    # resumes from the checkpoint.  The keys travel as one struct, so null
-    # keys compare equal in the join.
+    # Written once: the chunk widths, the summaries and the scan all read it, so
+    # the (often expensive) input is computed once and a lost executor resumes
+    # from there.  The keys travel as one struct, so null keys compare equal in
+    # the join.
     work_root(df.sparkSession)
+    vals = [F.col(f"_v_{s.name}") for s in specs]
     base = df.select(
-        "*", F.struct(*[F.col(k) for k in keys]).alias("_key"), chunk.alias("_chunk"), *[s.expr.alias(f"_v_{s.name}") for s in specs]
-    ).repartition("_key", "_chunk").checkpoint(eager=True)
+        "*",
+        F.struct(*[F.col(k) for k in keys]).alias("_key"),
+        position.cast("bigint").alias("_at"),
+        *[s.expr.alias(f"_v_{s.name}") for s in specs],
+    ).checkpoint(eager=True)
+    base = _chunked(base, rows_per_chunk)
     ordv = F.struct(*[F.col(c) for c in order])
-
-    summary_aggs = []
-    for s, v in zip(specs, vals):
-        if s.kind == "max":
-            summary_aggs.append(F.max(v).alias(s.name))
-        elif s.kind == "last":
-            summary_aggs.append(F.max_by(v, F.when(v.isNotNull(), ordv)).alias(s.name))
-        elif s.kind == "count":
-            summary_aggs.append(F.count(v).alias(s.name))
-        else:
-            raise ValueError(f"unknown running aggregate {s.kind}")
-    summary = base.groupBy("_key", "_chunk").agg(*summary_aggs)
-
-    before_chunk = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix_cols = []
-    for s in specs:
-        if s.kind == "max":
-            prefix_cols.append(F.max(s.name).over(before_chunk).alias(f"_p_{s.name}"))
-        elif s.kind == "last":
-            prefix_cols.append(F.last(s.name, ignorenulls=True).over(before_chunk).alias(f"_p_{s.name}"))
-        else:
-            prefix_cols.append(F.sum(s.name).over(before_chunk).alias(f"_p_{s.name}"))
-    prefix = summary.select("_key", "_chunk", *prefix_cols)
+    summary = base.groupBy("_key", "_chunk").agg(*[_summary(s, v, ordv).alias(s.name) for s, v in zip(specs, vals)])
+
+    earlier = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    over_chunks = {
+        "max": lambda name: F.max(name).over(earlier),
+        "last": lambda name: F.last(name, ignorenulls=True).over(earlier),
+        "count": lambda name: F.sum(name).over(earlier),
+    }
+    prefix = summary.select("_key", "_chunk", *[over_chunks[s.kind](s.name).alias(f"_p_{s.name}") for s in specs])
     joined = base.join(prefix, ["_key", "_chunk"], "left")
 
-    end = Window.currentRow if include_current else -1
-    local = Window.partitionBy("_key", "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     outs = []
     for s, v in zip(specs, vals):
+        end = -1 if s.before else Window.currentRow
+        local = Window.partitionBy("_key", "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
         p = F.col(f"_p_{s.name}")
         if s.kind == "max":
             outs.append(F.greatest(F.max(v).over(local), p).alias(s.name))
@@ -140,22 +120,4 @@ def running(
             outs.append(F.coalesce(F.last(v, ignorenulls=True).over(local), p).alias(s.name))
         else:
             outs.append((F.count(v).over(local) + F.coalesce(p, F.lit(0))).alias(s.name))
-    drop = ["_key", "_chunk"] + [f"_v_{s.name}" for s in specs] + [f"_p_{s.name}" for s in specs]
-    return joined.select("*", *outs).drop(*drop)
-
-
-def _plain(df: DataFrame, keys: list[str], order: list[str], specs: list[Running], include_current: bool) -> DataFrame:
-    """The same running values as one window per key (for inputs below the threshold)."""
-    end = Window.currentRow if include_current else -1
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    outs = []
-    for s in specs:
-        if s.kind == "max":
-            outs.append(F.max(s.expr).over(w).alias(s.name))
-        elif s.kind == "last":
-            outs.append(F.last(s.expr, ignorenulls=True).over(w).alias(s.name))
-        elif s.kind == "count":
-            outs.append(F.coalesce(F.count(s.expr).over(w), F.lit(0)).alias(s.name))
-        else:
-            raise ValueError(f"unknown running aggregate {s.kind}")
-    return df.select("*", *outs)
+    return joined.select(*df.columns, *outs)

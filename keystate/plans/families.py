@@ -17,7 +17,7 @@ from keystate.functions.timefns import millis_between, utc_date, utc_hour
 from keystate.operators import membership as m
 from keystate.operators.graph import connected_components
 from keystate.operators.latest import latest_by
-from keystate.operators.scan import Running, offset_chunk, running, time_chunk
+from keystate.operators.scan import Running, running
 from keystate.operators.records import decode_snapshots
 from keystate.plans import sql_blocks
 from keystate.plans.membership import SNAPSHOT_TABLE, snapshots
@@ -47,15 +47,15 @@ def family_size_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 def family_out_of_order_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Per family: snapshots arriving older than or tied with the previous one, and empties."""
-    s = snapshots(spark, base).select("family", "partition", "offset", "ts", "members")
-    prev = Running("prev_ts", "last", F.col("ts"))
-    walked = running(s, ["family"], ["offset", "partition"], offset_chunk(), [prev], include_current=False)
+    s = snapshots(spark, base).select("family", "partition", "offset", "ts", F.size("members").alias("size"))
+    prev = Running("prev_ts", "last", F.col("ts"), before=True)
+    walked = running(s, ["family"], ["offset", "partition"], F.col("offset"), [prev])
     behind = millis_between("prev_ts", "ts")
     return walked.groupBy("family").agg(
         F.count(F.lit(1)).alias("snapshots"),
         F.count(F.when(F.col("ts") < F.col("prev_ts"), 1)).alias("older_than_previous"),
         F.count(F.when(F.col("ts") == F.col("prev_ts"), 1)).alias("ties_with_previous"),
-        F.count(F.when(F.size("members") == 0, 1)).alias("empty_snapshots"),
+        F.count(F.when(F.col("size") == 0, 1)).alias("empty_snapshots"),
         F.coalesce(F.max(F.when(F.col("ts") < F.col("prev_ts"), behind)), F.lit(0)).cast("bigint").alias("max_behind_ms"),
     )
 
@@ -137,16 +137,12 @@ def co_member_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def person_family_counts(spark: SparkSession, base: str) -> DataFrame:
     """``person, families, co_members`` over the current sets."""
-    cur = m.current_memberships(snapshots(spark, base))
-    fams = cur.groupBy("person").agg(F.count(F.lit(1)).alias("families"))
-    pairs = co_member_edges(spark, base).select("person_a", "person_b").distinct()
-    degree = (
-        pairs.select(F.col("person_a").alias("person"))
-        .unionAll(pairs.select(F.col("person_b").alias("person")))
-        .groupBy("person")
-        .agg(F.count(F.lit(1)).alias("co_members"))
+    names = m.current_memberships(snapshots(spark, base)).select("person", F.explode("members").alias("name"))
+    shared = names.groupBy("person", "name").agg(F.count(F.lit(1)).alias("n"))
+    # A person's own name stands in each of their families once.
+    return shared.groupBy("person").agg(
+        F.max(F.when(F.col("name") == F.col("person"), F.col("n"))).alias("families"), (F.count(F.lit(1)) - 1).alias("co_members")
     )
-    return fams.join(degree, "person", "left").select("person", "families", F.coalesce("co_members", F.lit(0)).cast("bigint").alias("co_members"))
 
 
 def household_components(spark: SparkSession, base: str) -> DataFrame:
@@ -201,8 +197,7 @@ def _spans(changed: DataFrame, order: list[str]) -> DataFrame:
     """
     opens = changed.select("family", "ts", "offset", "partition", F.explode("added").alias("person"), F.lit(True).alias("is_open"))
     closes = changed.select("family", "ts", "offset", "partition", F.explode("removed").alias("person"), F.lit(False).alias("is_open"))
-    chunk = time_chunk("ts") if order[0] == "ts" else offset_chunk()
-    numbered = running(opens.unionByName(closes), ["family", "person"], order, chunk, [
+    numbered = running(opens.unionByName(closes), ["family", "person"], order, m.scan_position(order), [
         Running("n_open", "count", F.when(F.col("is_open"), F.lit(1))),
         Running("n_close", "count", F.when(~F.col("is_open"), F.lit(1))),
     ])

@@ -48,20 +48,14 @@ def reject_malformed_records(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema("partition int, offset bigint, key string, value string, reason string").parquet(out)
 
 
-def ordered_changes(snaps: DataFrame) -> DataFrame:
-    """Snapshots with arrival order ``ord`` and ``added``/``removed`` against the
-    family's previous snapshot by arrival."""
-    return m.with_changes(m.with_order(snaps))
-
-
 def stage_one(spark: SparkSession, base: str) -> DataFrame:
     """Stage-1 rows with ``ord``, ``partition`` and ``offset`` of their snapshot."""
-    return m.snapshot_rows(ordered_changes(snapshots(spark, base)), ["ord", "partition", "offset"])
+    return m.snapshot_rows(m.with_ordered_changes(snapshots(spark, base)), ["ord", "partition", "offset"])
 
 
 def snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
     """Tombstones: ``person, family, partition, offset, ts`` for each person who left."""
-    ch = ordered_changes(snapshots(spark, base))
+    ch = m.with_changes(snapshots(spark, base))
     return ch.select("family", "partition", "offset", "ts", F.explode("removed").alias("person")).select(
         "person", "family", "partition", "offset", "ts"
     )
@@ -99,7 +93,7 @@ def run_membership_index(spark: SparkSession, source_dir: str, out_dir: str) ->
     """
     raw = read_topic(spark, source_dir, SNAPSHOT_TABLE)
     write_quarantine(snapshot_rejects(raw), f"{out_dir}/quarantine")
-    stage1 = m.snapshot_rows(ordered_changes(valid_snapshots(raw)), ["ord", "partition", "offset"])
+    stage1 = m.snapshot_rows(m.with_ordered_changes(valid_snapshots(raw)), ["ord", "partition", "offset"])
     stage1.write.parquet(f"{out_dir}/stage1")
     rows = m.membership_changelog(spark.read.schema(stage1.schema).parquet(f"{out_dir}/stage1"))
     rows.write.parquet(f"{out_dir}/rows")
@@ -162,7 +156,7 @@ def stale_membership_audit(spark: SparkSession, base: str) -> DataFrame:
     a tombstone) and the current sets holds the membership."""
     snaps = snapshots(spark, base)
     kept = m.last_write_wins(
-        m.snapshot_rows(ordered_changes(snaps), ["ord"]), ["ord"]
+        m.snapshot_rows(m.with_ordered_changes(snaps), ["ord"]), ["ord"]
     ).select("person", "family", F.col("ts").alias("index_ts"), F.col("members").isNotNull().alias("in_index"))
     latest = m.current_sets(snaps)
     current = latest.select("family", F.explode("members").alias("person"), F.lit(True).alias("in_current"))

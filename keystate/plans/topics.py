@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from keystate.functions import codec
 from keystate.functions.timefns import millis_between, utc_date, utc_hour
 from keystate.operators.records import decode_long_record, decode_snapshots
-from keystate.operators.scan import Running, offset_chunk, running
-from keystate.operators.sketches import heavy_hitters
+from keystate.operators.scan import Running, running
 from keystate.plans import sql_blocks
 from keystate.session import fresh_dir, ship_package
 from keystate.sources import tables
@@ -25,8 +24,10 @@ from keystate.sources.topics import TOPIC_COLUMNS, TOPIC_TABLES, read_topic, rea
 TEXT_TABLES = ["left_texts", "right_texts"]
 # JSON topics and the integer fields their values must carry.
 JSON_FIELDS = {"ab_records": ["a", "b"], "a_updates": ["a"], "b_updates": ["b"], "upsert_log": ["product"]}
-# Share of a topic's records that makes a key a heavy hitter.
+# Share of a topic's records that makes a key a heavy hitter, and the keys a
+# sketch tracks (a count is at most about 1/4,000 of the records too high).
 HEAVY_SHARE = 0.01
+TRACKED_KEYS = 10000
 # Rank accuracy of the lateness quantiles (error about 1/accuracy of the records).
 LATENESS_ACCURACY = 10000
 # Relative standard deviation of the hourly distinct-key estimate.
@@ -79,9 +80,11 @@ def key_activity_top(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
 
 
 def with_running_max_before(df: DataFrame) -> DataFrame:
-    """Add ``prev_max``: the largest timestamp among earlier-offset records of the topic and key."""
-    spec = Running("prev_max", "max", F.col("timestamp"))
-    return running(df, ["topic", "key"], ["offset", "partition"], offset_chunk(), [spec], include_current=False)
+    """``topic, key, partition, offset, timestamp`` and ``prev_max``, the largest
+    timestamp among earlier-offset records of the topic and key."""
+    spec = Running("prev_max", "max", F.col("timestamp"), before=True)
+    needed = df.select("topic", "key", "partition", "offset", "timestamp")
+    return running(needed, ["topic", "key"], ["offset", "partition"], F.col("offset"), [spec])
 
 
 def late_record_report(spark: SparkSession, base: str) -> DataFrame:
@@ -162,8 +165,12 @@ def approx_distinct_keys_hourly(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_top_keys(spark: SparkSession, base: str) -> DataFrame:
     """Heavy-hitter keys per topic (at least 1 % of its records), one bounded pass."""
-    hh = heavy_hitters(read_topics(spark, base), HEAVY_SHARE)
-    return hh.select("topic", codec.decode_utf8("key").alias("key"), "est_records")
+    keyed = read_topics(spark, base).where(F.col("key").isNotNull()).select("topic", F.hex("key").alias("key"))
+    top = F.expr(f"approx_top_k(key, {round(1 / HEAVY_SHARE)}, {TRACKED_KEYS})")
+    found = keyed.groupBy("topic").agg(F.count(F.lit(1)).alias("n"), top.alias("top")).select("topic", "n", F.inline("top"))
+    return found.where(F.col("count") >= HEAVY_SHARE * F.col("n")).select(
+        "topic", codec.decode_utf8(F.unhex("item")).alias("key"), F.col("count").alias("est_records")
+    )
 
 
 def family_quality_reason(value_bytes: Column, obj: Column, elems: Column, types: Column) -> Column:
@@ -203,7 +210,7 @@ def reject_counts_by_topic(spark: SparkSession, base: str) -> DataFrame:
 # Hourly update-rate anomalies: a key's hour is flagged when its count lies at
 # least this many standard deviations from the key's mean hourly count.
 ANOMALY_Z = 3.0
-# Keys need activity spanning at least this many hours to have a baseline.
+# Keys active for fewer hours have no baseline of their own; their topic's is used.
 ANOMALY_MIN_HOURS = 24
 
 
@@ -212,7 +219,8 @@ def key_update_rate_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
     A key's baseline is the mean and standard deviation of its hourly counts
     over every hour from its first to its last update, idle hours counting as
-    zero (computed from sums, so idle hours are never materialised).  Active
+    zero (computed from sums, so idle hours are never materialised).  A key
+    active for less than a day is held against all keys of its topic.  Active
     hours with ``|z| >= 3`` are reported: ``topic, key, hour, records,
     mean_rate, stddev_rate, zscore``.
     """
@@ -222,9 +230,15 @@ def key_update_rate_anomalies(spark: SparkSession, base: str) -> DataFrame:
     base_stats = hourly.groupBy("topic", "key").agg(
         F.sum("records").alias("total"), F.sum(F.col("records") * F.col("records")).alias("sumsq"), span_hours.alias("hours")
     )
+    sums = ["total", "sumsq", "hours"]
+    topic_stats = base_stats.groupBy("topic").agg(*[F.sum(c).alias(f"topic_{c}") for c in sums])
+    own = F.col("hours") >= ANOMALY_MIN_HOURS
+    judged = base_stats.join(F.broadcast(topic_stats), "topic").select(  # one row per topic
+        "topic", "key", *[F.when(own, F.col(c)).otherwise(F.col(f"topic_{c}")).alias(c) for c in sums]
+    )
     mean = F.col("total") / F.col("hours")
     std = F.sqrt(F.greatest(F.col("sumsq") / F.col("hours") - mean * mean, F.lit(0.0)))
-    stats = base_stats.where(F.col("hours") >= ANOMALY_MIN_HOURS).select("topic", "key", mean.alias("mean_rate"), std.alias("stddev_rate"))
+    stats = judged.select("topic", "key", mean.alias("mean_rate"), std.alias("stddev_rate"))
     z = (F.col("records") - F.col("mean_rate")) / F.col("stddev_rate")
     return (
         hourly.join(stats, ["topic", "key"])

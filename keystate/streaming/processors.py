@@ -37,27 +37,37 @@ def _frame(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
 def pair_join(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Latest-pair join for one key: input ``side, topic, partition, offset, ts_us, v``.
 
-    State holds each side's running max record time (its arrival clock) and
-    last record.  Rows are ordered by (arrival, side, partition, offset).
+    Records are ordered by (arrival, side, partition, offset), where arrival is
+    the running max record time of their side.  A later batch of one side can
+    still bring records that belong before some of the other side.  State
+    therefore holds, besides each side's arrival clock, the records that such a
+    newcomer could precede, each with the partner it was last paired with, and
+    the last record before them.  A record whose partner changes is emitted again.
     """
-    doc = _load(state, {"clock": [None, None], "last": [None, None]})
-    rows = _frame(pdfs).sort_values(["side", "offset", "partition"], kind="stable")
-    arrival = []
-    clock = list(doc["clock"])
-    for side, ts in zip(rows["side"], rows["ts_us"]):
-        side = int(side)
-        clock[side] = int(ts) if clock[side] is None else max(clock[side], int(ts))
-        arrival.append(clock[side])
-    rows = rows.assign(arrival=arrival).sort_values(["arrival", "side", "partition", "offset"], kind="stable")
-    last = list(doc["last"])
-    out = []
-    for r in rows.itertuples(index=False):
-        side, other = int(r.side), 1 - int(r.side)
-        if last[other] is not None:
-            pair = (r.v, last[other]) if side == 0 else (last[other], r.v)
-            out.append((r.topic, int(r.partition), int(r.offset), key[0], pair[0], pair[1]))
-        last[side] = r.v
-    state.update((json.dumps({"clock": clock, "last": last}),))
+    doc = _load(state, {"clock": [None, None], "open": []})
+    clock, timeline = doc["clock"], doc["open"]
+    for r in _frame(pdfs).sort_values(["side", "offset", "partition"], kind="stable").itertuples(index=False):
+        side, ts = int(r.side), int(r.ts_us)
+        clock[side] = ts if clock[side] is None else max(clock[side], ts)
+        timeline.append([clock[side], side, int(r.partition), int(r.offset), r.topic, r.v, None])
+    timeline.sort(key=lambda rec: rec[:4])
+    last, out = [None, None], []
+    for rec in timeline:
+        side, partner = rec[1], last[1 - rec[1]]
+        if partner is not None and partner[2:4] != rec[6]:
+            left, right = (rec, partner) if side == 0 else (partner, rec)
+            out.append((rec[4], rec[2], rec[3], key[0], left[5], right[5]))
+            rec[6] = partner[2:4]
+        last[side] = rec
+
+    def settled(rec: list) -> bool:
+        other = clock[1 - rec[1]]
+        return other is not None and (rec[0] < other or (rec[1] == 0 and rec[0] == other))
+
+    kept = [rec for rec in timeline if not settled(rec)]
+    for side in (0, 1):
+        kept += [rec for rec in timeline if rec[1] == side and settled(rec)][-1:]
+    state.update((json.dumps({"clock": clock, "open": kept}),))
     yield pd.DataFrame(out, columns=["src_topic", "src_partition", "src_offset", "key", "left_v", "right_v"])
 
 

@@ -43,7 +43,7 @@ def test_wrapping_arithmetic(spark):
 def test_integer_fields(spark):
     # Made-up JSON values covering each acceptance rule.
     values = ['{"a":7}', '{"a":"7"}', '{"a":" -7 "}', '{"a":null}', "{}", '{"a":1.5}', '{"a":"x"}', '{"a":true}',
-              '{"a":[1]}', '{"a":9223372036854775808}', "[1]", "null", "{'a':1}", '{"a":1', " {\"a\":1}\n"]
+              '{"a":[1]}', '{"a":9223372036854775808}', "[1]", "null", "{'a':1}", '{"a":1', " {\"a\":1}\n", '{"a":1}{"a":2}', '{"a":1} x}', '{"a":1},{"a":2}', '{"a":1},2]', ""]
     df = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
     text = codec.decode_utf8("value")
     reason, vals = codec.long_record_reason(F.col("value"), codec.json_object(text), ["a"])
@@ -51,7 +51,7 @@ def test_integer_fields(spark):
     assert got == [
         (None, 7), (None, 7), (None, -7), (None, None), (None, None), ("bad_field", None), ("bad_field", None),
         ("bad_field", None), ("bad_field", None), ("bad_field", None), ("not_object", None), ("not_object", None),
-        ("not_object", None), ("not_object", None), (None, 1),
+        ("not_object", None), ("not_object", None), (None, 1), *[("not_object", None)] * 5,
     ]
 
 

@@ -51,11 +51,14 @@ def topic_dir(tables: dict[str, list[tuple]]) -> str:
 def test_pair_join_interleaved_keys(spark):
     # Two keys, records interleaved across the two topics (arrival = offset order).
     base = topic_dir({
-        "left_texts": [("a", "1: first a", 100, 0), ("a", "1: second a", 300, 1), ("b", "1: first b", 500, 2)],
-        "right_texts": [("b", "2: first b", 200, 0), ("a", "2: first a", 400, 1)],
+        "left_texts": [("oslo", "rain", 10, 0), ("rome", "sun", 20, 1), ("oslo", "snow", 30, 2), ("rome", "fog", 70, 3)],
+        "right_texts": [("oslo", "north", 40, 0), ("rome", "south", 50, 1), ("oslo", "coast", 60, 2)],
     })
-    rows = text_join.text_pair_join(spark, base).orderBy("src_offset", "src_topic").collect()
-    assert [r.value for r in rows] == ["1: second a | 2: first a", "1: first b | 2: first b"]
+    rows = text_join.text_pair_join(spark, base).collect()
+    assert sorted((r.key, r.src_topic, r.value) for r in rows) == [
+        ("oslo", "right_texts", "snow | coast"), ("oslo", "right_texts", "snow | north"),
+        ("rome", "left_texts", "fog | south"), ("rome", "right_texts", "sun | south"),
+    ]
 
 
 def test_mirrored_join_forms(spark):
@@ -67,13 +70,13 @@ def test_mirrored_join_forms(spark):
 
 def test_latest_state_changelog_sequence(spark):
     base = topic_dir({
-        "a_updates": [("key1", '{"a": 1}', 1, 0), ("key2", '{"a": 2}', 6, 1)],
-        "b_updates": [("key2", '{"b": 2}', 2, 0), ("key2", '{"b": -2}', 3, 1), ("key1", '{"b": 1}', 4, 2), ("key1", '{"b": -1}', 5, 3)],
+        "a_updates": [("tea", '{"a": 3}', 10, 0), ("jam", '{"a": 7}', 20, 1), ("tea", '{"a": 4}', 40, 2), ("oat", '{"a": 1}', 50, 3)],
+        "b_updates": [("tea", '{"b": 5}', 30, 0), ("jam", '{"b": 0}', 60, 1), ("tea", '{"b": 6}', 70, 2)],
     })
     log = latest_product.latest_product_changelog(spark, base).orderBy("key", "seq").collect()
-    assert [(r.key, r.product, r.seq) for r in log] == [("key1", 1, 1), ("key1", -1, 2), ("key2", -4, 1)]
+    assert [(r.key, r.product, r.seq) for r in log] == [("jam", 0, 1), ("tea", 15, 1), ("tea", 20, 2), ("tea", 24, 3)]
     table = {r.key: r.product for r in latest_product.latest_product_job(spark, base).collect()}
-    assert table == {"key1": -1, "key2": -4}
+    assert table == {"jam": 0, "tea": 24}
 
 
 def test_arrival_order_against_record_time(spark):

@@ -44,17 +44,8 @@ def test_raw_column_filter_reaches_the_scan(spark, small):
     assert "PushedFilters: [IsNotNull(timestamp), LessThan(timestamp" in plan_text(decoded)
 
 
-@pytest.fixture
-def segmented_scans(spark):
-    from keystate.operators.scan import SEGMENT_MIN_BYTES_CONF
-
-    spark.conf.set(SEGMENT_MIN_BYTES_CONF, "0")
-    yield
-    spark.conf.unset(SEGMENT_MIN_BYTES_CONF)
-
-
 @pytest.mark.parametrize("job", [latest_product.latest_pair_product, latest_product.changelog_rows, membership.changelog], ids=lambda f: f.__name__)
-def test_segmented_plans_have_no_cartesian(spark, small, segmented_scans, job):
+def test_segmented_plans_have_no_cartesian(spark, small, job):
     plan = plan_text(job(spark, small))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan

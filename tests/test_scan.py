@@ -1,15 +1,14 @@
-"""The segmented scan equals a plain window, with tiny chunks and a hot key."""
+"""The segmented scan equals a plain window, with tiny chunks and a hot key, and bounds its chunks."""
 
 from __future__ import annotations
 
 import random
 
-import pytest
-
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keystate.operators.scan import Running, offset_chunk, running
+from keystate.operators import scan
+from keystate.operators.scan import Running, running
 
 
 def _rows(n=3000, seed=7):
@@ -22,68 +21,37 @@ def _rows(n=3000, seed=7):
     return out
 
 
-@pytest.mark.parametrize("segmented", [True, False])
-def test_running_matches_window(spark, segmented):
+def test_running_matches_window(spark):
     df = spark.createDataFrame(_rows(), "k string, partition int, offset bigint, v int")
-    for include in (True, False):
-        got = running(
-            df, ["k"], ["offset", "partition"], offset_chunk(block=17),
-            [Running("mx", "max", F.col("v")), Running("lst", "last", F.col("v")), Running("cnt", "count", F.col("v"))],
-            include_current=include, segmented=segmented,
+    specs = [("mx", "max"), ("lst", "last"), ("cnt", "count")]
+    both = [Running(f"{name}{'_before' * before}", kind, F.col("v"), before) for name, kind in specs for before in (False, True)]
+    w = Window.partitionBy("k").orderBy("offset", "partition")
+    want = df
+    for before in (False, True):
+        frame = w.rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow)
+        end = "_before" * before
+        want = want.select(
+            "*", F.max("v").over(frame).alias(f"mx{end}"), F.last("v", ignorenulls=True).over(frame).alias(f"lst{end}"),
+            F.coalesce(F.count("v").over(frame), F.lit(0)).alias(f"cnt{end}"),
         )
-        end = Window.currentRow if include else -1
-        w = Window.partitionBy("k").orderBy("offset", "partition").rowsBetween(Window.unboundedPreceding, end)
-        want = df.select(
-            "*", F.max("v").over(w).alias("mx"), F.last("v", ignorenulls=True).over(w).alias("lst"),
-            F.coalesce(F.count("v").over(w), F.lit(0)).alias("cnt"),
+    expected = sorted(map(tuple, want.collect()), key=str)
+    for rows_per_chunk in (17, scan.ROWS_PER_CHUNK):
+        got = running(df, ["k"], ["offset", "partition"], F.col("offset"), both, rows_per_chunk)
+        assert sorted(map(tuple, got.select(want.columns).collect()), key=str) == expected
+
+
+def test_chunks_stay_bounded_when_the_same_time_span_holds_more(spark):
+    for n in (2_000, 20_000):
+        # A third of the rows share a key; they crowd towards the end of the span.
+        rows = spark.range(n).select(
+            F.struct(F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id") % 50)).alias("_key"),
+            (F.sqrt(F.col("id") / n) * 600_000_000).cast("bigint").alias("_at"),
         )
-        cols = ["k", "partition", "offset", "v", "mx", "lst", "cnt"]
-        assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(map(tuple, want.select(cols).collect()), key=str)
-
-
-def test_hot_key_is_split_into_many_partitions(spark):
-    df = spark.createDataFrame(_rows(), "k string, partition int, offset bigint, v int")
-    chunks = df.where(F.col("k") == "hot").select(offset_chunk(block=17).alias("c")).distinct().count()
-    assert chunks > 100
-
-
-@pytest.fixture
-def always_segment(spark):
-    from keystate.operators.scan import SEGMENT_MIN_BYTES_CONF
-
-    spark.conf.set(SEGMENT_MIN_BYTES_CONF, "0")
-    yield
-    spark.conf.unset(SEGMENT_MIN_BYTES_CONF)
-
-
-def test_jobs_with_segmented_scans(spark, small, always_segment):
-    import json
-
-    import model
-    from keystate.plans import latest_product, membership, text_join
-
-    got = {tuple(r) for r in latest_product.latest_pair_product(spark, small).collect()}
-    assert got == model.latest_pair_product(small)
-    got = {tuple(r) for r in latest_product.latest_product_changelog(spark, small).collect()}
-    assert got == model.changelog(small)
-    got = {tuple(r) for r in text_join.text_pair_join(spark, small).collect()}
-    assert got == model.text_pair_join(small)
-    got = {(r.partition, r.offset, r.id, json.dumps(r.family_states)) for r in membership.membership_index_job(spark, small).collect()}
-    assert got == model.membership_index(small)[0]
-
+        counts = scan._chunked(rows, 100).groupBy("_key", "_chunk").count()
+        assert counts.agg(F.max("count")).first()[0] <= 100
+        assert scan._chunked(rows, 100).where("_chunk is null").count() == 0
 
-def test_more_jobs_with_segmented_scans(spark, small, always_segment):
-    import sql_check
-    from keystate.plans import families, text_join, topics, upserts
 
-    con = sql_check.duck(small)
-    for job, sql in [
-        (families.membership_intervals, families.MEMBERSHIP_INTERVALS_SQL),
-        (families.membership_history_scd, families.MEMBERSHIP_HISTORY_SCD_SQL),
-        (families.family_out_of_order_snapshots, families.FAMILY_OUT_OF_ORDER_SNAPSHOTS_SQL),
-        (topics.late_record_report, topics.LATE_RECORD_REPORT_SQL),
-        (upserts.upsert_key_history, upserts.UPSERT_KEY_HISTORY_SQL),
-        (text_join.pair_join_match_stats, text_join.PAIR_JOIN_MATCH_STATS_SQL),
-    ]:
-        spark_only, sql_only = sql_check.compare(job(spark, small), con, sql)
-        assert not spark_only and not sql_only, job.__name__
+def test_an_empty_input_gives_no_rows(spark):
+    df = spark.createDataFrame([], "k string, offset bigint")
+    assert running(df, ["k"], ["offset"], F.col("offset"), [Running("n", "count", F.lit(1))]).collect() == []

@@ -89,8 +89,24 @@ def test_latest_product_stream_restarts(spark, small, cut_small, tmp_path):
 def test_mirrored_join_stream(spark, small, cut_small, tmp_path):
     out = str(tmp_path / "mirrored")
     jobs._await(jobs.start_mirrored_join(stream(spark, cut_small, "left_texts"), stream(spark, cut_small, "right_texts"), out))
-    got = {tuple(r) for r in jobs.read_batches(spark, f"{out}/rows", jobs.MIRRORED_SCHEMA).drop("batch_id").collect()}
-    assert got == model.mirrored_join(small)
+    assert {tuple(r) for r in jobs.read_mirrored(spark, out).collect()} == model.mirrored_join(small)
+
+
+def test_mirrored_join_stream_over_uneven_triggers(spark, small, tmp_path):
+    out, folders = str(tmp_path / "uneven"), {}
+    for name, pieces in (("left_texts", 4), ("right_texts", 3)):
+        rows = pq.read_table(f"{small}/{name}.parquet").sort_by("offset")
+        folders[name] = [rows.slice(len(rows) * i // pieces, len(rows) * (i + 1) // pieces - len(rows) * i // pieces) for i in range(pieces)]
+        os.makedirs(tmp_path / name)
+    for part in ((0, 1), (1, 4)):  # the second run restarts from the first one's checkpoint
+        for name, pieces in folders.items():
+            for i in range(*part):
+                if i < len(pieces):
+                    pq.write_table(pieces[i], tmp_path / name / f"part-{i}.parquet")
+                    os.utime(tmp_path / name / f"part-{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+        jobs._await(jobs.start_mirrored_join(stream(spark, tmp_path, "left_texts"), stream(spark, tmp_path, "right_texts"), out))
+    rows = jobs.read_mirrored(spark, out).collect()
+    assert len(rows) == len(set(rows)) and {tuple(r) for r in rows} == model.mirrored_join(small)
 
 
 def test_membership_index_stream(spark, small, cut_small, tmp_path):
