@@ -7,16 +7,11 @@ regions across it, as far as the triangle inequality allows a partner there.  Re
 are still too large are divided again, small ones are joined on the spot.
 
 Texts that have nothing in common all lie at distance 1 from each other and from every
-pivot, so pivots cannot part them.  Coarse regions come first, therefore: the shingles of a
-document are dealt into so many parts that two linked documents must agree in one part
-exactly.  Documents that agree in a part, directly or through others, share a region, and
-all others are alone.  Later steps keep linked documents in one region, and in the end
-their sets are compared.
-
-Of many parts, a fixed number is looked at.  Differences fall into parts by hash, so more
-than a third of all parts agree in linked documents; that none of ``PARTS_SEEN`` does has a
-chance below 1e-17 a pair at a similarity of 0.8 or more, less than that of two shingles
-with the same 64-bit hash.  Sets with no more parts than that are compared in all of them.
+pivot, so pivots cannot part them.  Coarse regions come first, therefore.  A document can
+only link if others hold most of its shingles, and in an order from rare to common shingles
+two linked documents meet in the first ones of both (a prefix filter).  Documents that meet
+there, directly or through others, share a region, and all others are alone.  Later steps
+keep linked documents in one region, and in the end their sets are compared.
 
 Equal sets are joined as one.  The result names groups, never the pairs inside them.
 """
@@ -36,10 +31,10 @@ from keystate.llm.words import mix, shingle_set
 from keystate.operators.graph import connected_components
 from keystate.session import ship_package, work_root
 
-BAND = 1.25
-SPARE_PARTS = 1
-PARTS_SEEN = 96
-ROWS_AT_ONCE = 250
+ROWS_AT_ONCE = 250  # at most 256: the postings number the documents of a batch in one byte
+POSTINGS_A_BUCKET = 2_000_000
+FREQUENT_SHINGLES = 1 << 16
+TOP_COUNT = (1 << 15) - 1
 FILTER_BITS = 1 << 23
 
 
@@ -59,47 +54,6 @@ class JoinSettings:
     levels: int = 3
 
 
-def size_band(size: int) -> int:
-    return int(np.log(size) / np.log(BAND) + 1e-9)
-
-
-def _largest(band: int) -> int:
-    """The largest set size of a band."""
-    size = int(BAND ** (band + 1)) + 2
-    while size_band(size) > band:
-        size -= 1
-    return size
-
-
-def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of which two different linked sets share at least one.
-
-    Sets of at most S shingles that link differ in at most (100-p)*2*S/(100+p) of them.
-    With more parts than that, one part is the same in both.  A set takes part with the
-    sizes of its own band and of those its larger partners can have.  ``SPARE_PARTS`` more
-    parts make up for parts that are empty; only sets with more empty parts name these too.
-    Of more than ``PARTS_SEEN`` parts the first so many are named, as far as they are filled.
-    """
-    n, found = len(shingles), []
-    if not n:
-        return shingles
-    for band in range(size_band(n), size_band(n * 100 // percent) + 1):
-        differ = (100 - percent) * 2 * _largest(band) // (100 + percent)
-        if not differ:
-            continue
-        parts = differ + 1 + SPARE_PARTS
-        part = ((shingles >> np.uint64(11)) % np.uint64(parts)).astype(np.int64)
-        content = np.zeros(parts, dtype=np.uint64)
-        np.add.at(content, part, mix(shingles + np.uint64(band)))
-        filled = np.bincount(part, minlength=parts) > 0
-        named = mix(mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)) + content)
-        if parts > PARTS_SEEN:
-            found.append(named[:PARTS_SEEN][filled[:PARTS_SEEN]])
-        else:
-            found.append(named if parts - filled.sum() > SPARE_PARTS else named[filled])
-    return np.unique(np.concatenate(found)) if found else np.empty(0, dtype=np.uint64)
-
-
 class Sets:
     """Shingle sets laid out one after the other, for counting what one shares with many."""
 
@@ -168,23 +122,127 @@ def _shingles(column: pd.Series) -> list[np.ndarray]:
     return [np.asarray(s, dtype=np.int64).view(np.uint64) for s in column]
 
 
+def _digests(sets: list[np.ndarray]) -> np.ndarray:
+    """128-bit digests of shingle sets, as two columns."""
+    raw = b"".join(hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets)
+    return np.frombuffer(raw, dtype=np.int64).reshape(-1, 2)
+
+
 def _describe(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Size, 128-bit digest and part signatures of the shingle set of each document."""
+    """Size and digest of the shingle set of each document.
+
+    The first row of a batch also names the shingles that a twentieth of its different sets hold.
+    """
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), ROWS_AT_ONCE):
                 rows = batch.iloc[at : at + ROWS_AT_ONCE]
                 sets = [shingle_set(t, settings.words) for t in rows["text"]]
-                raw = b"".join(hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets)
-                both = np.frombuffer(raw, dtype=np.int64).reshape(-1, 2)
-                parts = [part_signatures(s, settings.percent).view(np.int64) for s in sets]
+                digests = _digests(sets)
+                different = np.unique(digests[:, 0], return_index=True)[1]
+                shingles, held = np.unique(np.concatenate([sets[i] for i in different]), return_counts=True)
+                frequent = shingles[held >= max(10, len(different) / 20)].view(np.int64)
                 yield pd.DataFrame(
-                    {"doc_id": rows["doc_id"].array, "n_shingles": [len(s) for s in sets], "high": both[:, 0], "low": both[:, 1], "parts": parts}
+                    {
+                        "doc_id": rows["doc_id"].array,
+                        "n_shingles": [len(s) for s in sets],
+                        "high": digests[:, 0],
+                        "low": digests[:, 1],
+                        "frequent": [frequent] + [None] * (len(rows) - 1),
+                    }
                 )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(describe, f"doc_id {id_type}, n_shingles long, high long, low long, parts array<long>")
+    return docs.mapInPandas(describe, f"doc_id {id_type}, n_shingles long, high long, low long, frequent array<long>")
+
+
+def _post(docs: DataFrame, settings: JoinSettings, frequent: np.ndarray, buckets: int) -> DataFrame:
+    """Which sets hold which shingles, packed by bucket and batch.
+
+    A posting takes seven bytes: the rest of the shingle's hash and the number of its set in
+    ``digests``.  Frequent shingles need no count, so their postings go to buckets by set, and
+    no bucket gets a shingle that a large share of all documents holds.
+    """
+
+    def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                sets = [shingle_set(t, settings.words) for t in batch["text"].iloc[at : at + ROWS_AT_ONCE]]
+                digests, different = np.unique(_digests(sets)[:, 0], return_index=True)
+                sets = [sets[i] for i in different]
+                shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+                known = np.isin(shingles, frequent)
+                bucket = np.where(known, digests.view(np.uint64)[owner], shingles) % np.uint64(buckets)
+                rest = np.where(known, shingles, shingles // np.uint64(buckets))
+                group = bucket.astype(np.int64) * 2 + known
+                order = np.argsort(group, kind="stable")
+                group, first = np.unique(group[order], return_index=True)
+                rows = []
+                for g, part in zip(group, np.split(order, first[1:])):
+                    used, number = np.unique(owner[part], return_inverse=True)
+                    packed = rest[part].view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+                    rows.append((g >> 1, bool(g & 1), digests[used], number.astype(np.uint8).tobytes(), packed))
+                yield pd.DataFrame(rows, columns=["bucket", "known", "digests", "numbers", "hashes"])
+
+    return docs.select("text").mapInPandas(post, "bucket long, known boolean, digests array<long>, numbers binary, hashes binary")
+
+
+def _unpack(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and set digest of each different posting, by hash."""
+    if rows.empty:
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+    short = np.frombuffer(b"".join(rows["hashes"]), dtype=np.uint8).reshape(-1, 6)
+    wide = np.zeros((len(short), 8), dtype=np.uint8)
+    wide[:, :6] = short
+    hashes = wide.view(np.uint64).ravel()
+    digests = np.concatenate([d[np.frombuffer(n, dtype=np.uint8)] for d, n in zip(rows["digests"], rows["numbers"])])
+    order = np.lexsort((digests, hashes))
+    hashes, digests = hashes[order], digests[order]
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (digests[1:] != digests[:-1])
+    return hashes[new], digests[new]
+
+
+def _shared_shingles(rows: pd.DataFrame) -> pd.DataFrame:
+    """The shingles of one bucket that several sets hold, by set.
+
+    A shingle becomes a number that starts with its count, so that rare ones sort first.
+    """
+    known = rows["known"].to_numpy(dtype=bool)
+    hashes, digests = _unpack(rows[~known])
+    _, place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    held = np.minimum(counts, TOP_COUNT - 1)[place]
+    hashes = hashes + mix(rows["bucket"].to_numpy()[:1].astype(np.uint64))
+    known_hashes, known_digests = _unpack(rows[known])
+    hashes = np.concatenate([hashes[held > 1], known_hashes])
+    digests = np.concatenate([digests[held > 1], known_digests])
+    held = np.concatenate([held[held > 1], np.full(len(known_hashes), TOP_COUNT)])
+    numbers = (held << 47) | (mix(hashes) >> np.uint64(17)).astype(np.int64)
+    order = np.argsort(digests, kind="stable")
+    high, first = np.unique(digests[order], return_index=True)
+    shared = np.split(numbers[order], first[1:]) if len(high) else []
+    return pd.DataFrame({"high": high, "shared": pd.Series(shared, dtype=object)})
+
+
+def _meeting_points(docs: DataFrame, described: DataFrame, settings: JoinSettings) -> DataFrame:
+    """node and point: two documents whose different sets link have a point in common.
+
+    A linked set has ``percent`` of its shingles in common with its partner.  The rarest of
+    these is among the first ``n - needed + 1`` shingles of both sets.  Shingles that no other
+    set holds come first in that order and are no points.
+    """
+    total = described.agg(F.sum("n_shingles")).first()[0] or 0
+    often = described.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count()
+    often = often.orderBy(F.desc("count"), "shingle").limit(FREQUENT_SHINGLES).collect()
+    frequent = np.array([r["shingle"] for r in often], dtype=np.int64).view(np.uint64)
+    postings = _post(docs, settings, frequent, max(1, -(-total // POSTINGS_A_BUCKET)))
+    shared = postings.groupBy("bucket").applyInPandas(_shared_shingles, "high long, shared array<long>")
+    shared = shared.groupBy("high").agg(F.array_sort(F.flatten(F.collect_list("shared"))).alias("shared"))
+    sets = described.groupBy("high", "low").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n")).where("node is not null")
+    beyond = F.size("shared") - F.expr(f"({settings.percent} * n + 99) div 100").cast("int") + 1
+    able = shared.join(sets, "high").withColumn("points", beyond).where("points > 0")
+    return able.select("node", F.explode(F.slice("shared", 1, F.col("points"))).alias("point"))
 
 
 def _candidate_sets(docs: DataFrame, regions: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -308,9 +366,9 @@ def similar_documents(
     copies = filled.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     placed = filled.join(copies, ["high", "low"], "left").withColumn("node", F.coalesce("first", "doc_id"))
 
-    signed = placed.where("node = doc_id").select("node", F.explode("parts").alias("part"))
-    common = signed.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part")
-    regions = connected_components(signed.join(common, "part"), node="node", group="part")
+    points = _meeting_points(named, filled, settings).checkpoint()
+    common = points.groupBy("point").agg(F.count_distinct("node").alias("n")).where("n > 1").select("point")
+    regions = connected_components(points.join(common, "point"), node="node", group="point")
     regions = regions.select("node", F.col("component").cast("string").alias("region"))
     members = _candidate_sets(named, regions, settings).checkpoint()
 

@@ -59,17 +59,23 @@ def test_jaccard_groups_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
-def test_linked_sets_share_signatures_at_every_size():
-    draw = np.random.default_rng(5)
-    for percent in (80, 90):
-        for size in (6, 40, 400, 4000):
-            for _ in range(40):
-                union = draw.integers(0, 2**63, size).astype(np.uint64)
-                differ = size * (100 - percent) // 100
-                cut = draw.integers(0, differ + 1)  # differences on one side or on both
-                left, right = np.sort(union[cut:]), np.sort(np.concatenate([union[:cut], union[differ:]]))
-                named = [jaccard_join.part_signatures(s, percent) for s in (left, right)]
-                assert len(np.intersect1d(*named)) or np.array_equal(left, right)
+def test_pairs_at_the_threshold_link_at_every_size(spark):
+    """Two windows of one word sequence: exactly as similar as needed, or one shingle short of it."""
+    rng = random.Random(5)
+    common = " ".join(f"c{i}" for i in range(60))  # a passage that many unrelated documents share
+    texts, linked = [], []
+    for size in (10, 40, 400, 4000):
+        for extra in (0, 1):
+            for _ in range(12):
+                words = [f"w{rng.getrandbits(60)}" for _ in range(size + 4)]
+                differ = size * 20 // 100 + extra
+                cut = rng.randint(0, differ)
+                texts += [" ".join(words[cut:]), " ".join(words[: len(words) - differ + cut])]
+                linked.append(not extra)
+    unrelated = [f"{common} " + " ".join(f"u{rng.getrandbits(60)}" for _ in range(40)) for _ in range(300)]
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(spark, table(spark, texts + unrelated)).collect()}
+    assert [found[2 * i] == found[2 * i + 1] for i in range(len(linked))] == linked
+    assert all(found[i] == i for i in range(len(texts), len(texts) + len(unrelated)))
 
 
 def test_bpe_equals_the_tokenizers_library_and_decodes_exactly():
