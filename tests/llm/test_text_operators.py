@@ -143,6 +143,21 @@ def test_repeated_passages_keep_the_earliest(spark):
     assert [(s.start, s.end) for s in rows[1].removed] == [(0, len(passage) + 1)]
 
 
+def test_short_sentences_and_lines_repeat_too(spark):
+    # Made up for the test.
+    texts = [
+        "In. In. In. In. In. In.\n\nAll rights reserved.\nWORD!! WORD!! Is it? It is. Go on then.",
+        "In. In. In. In. In. In.\n\nAll rights reserved.\nWORD!! WORD!! Is it? It is. Go on then.",
+        "My title\nall  rights reserved.\nHe said: Is it? It is. Go on then. No.",
+        "Yes.",
+        "Yes.",
+        "It is. Not so here, as all can see. Go on then.",
+    ]
+    rows = {r.doc_id: r for r in repeated_passages.remove_repeats(spark, table(spark, texts)).collect()}
+    assert [rows[i].text for i in range(6)] == ["In. In. In. In. In. In.\n\n" + texts[0].split("\n\n")[1], "", "My title\nHe said: Is it? No.", "Yes.", "", texts[5]]
+    assert [(s.start, s.end) for s in rows[1].removed] == [(0, len(texts[1]))] and rows[1].n_removed == len(texts[1])
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(7)
     words = [a + b for a in ("ran", "tel", "mos", "vir", "dol") for b in ("ing", "ed", "er", "s", "ly", "um")]
