@@ -14,11 +14,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 
-# Gap of record time that ends an activity session, in microseconds.
-SESSION_GAP_US = 30 * 60 * 1_000_000
-
-PAIR_OUT = "src_topic string, src_partition int, src_offset bigint, key string, left_v string, right_v string"
-SESSION_OUT = "key string, start_us bigint, end_us bigint, records bigint"
 STAGE1_OUT = (
     "person string, family string, ts_us bigint, members array<string>, arrival_us bigint, partition int, offset bigint"
 )
@@ -34,63 +29,6 @@ def _frame(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(list(pdfs), ignore_index=True)
 
 
-def pair_join(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Latest-pair join for one key: input ``side, topic, partition, offset, ts_us, v``.
-
-    Records are ordered by (arrival, side, partition, offset), where arrival is
-    the running max record time of their side.  A later batch of one side can
-    still bring records that belong before some of the other side.  State
-    therefore holds, besides each side's arrival clock, the records that such a
-    newcomer could precede, each with the partner it was last paired with, and
-    the last record before them.  A record whose partner changes is emitted again.
-    """
-    doc = _load(state, {"clock": [None, None], "open": []})
-    clock, timeline = doc["clock"], doc["open"]
-    for r in _frame(pdfs).sort_values(["side", "offset", "partition"], kind="stable").itertuples(index=False):
-        side, ts = int(r.side), int(r.ts_us)
-        clock[side] = ts if clock[side] is None else max(clock[side], ts)
-        timeline.append([clock[side], side, int(r.partition), int(r.offset), r.topic, r.v, None])
-    timeline.sort(key=lambda rec: rec[:4])
-    last, out = [None, None], []
-    for rec in timeline:
-        side, partner = rec[1], last[1 - rec[1]]
-        if partner is not None and partner[2:4] != rec[6]:
-            left, right = (rec, partner) if side == 0 else (partner, rec)
-            out.append((rec[4], rec[2], rec[3], key[0], left[5], right[5]))
-            rec[6] = partner[2:4]
-        last[side] = rec
-
-    def settled(rec: list) -> bool:
-        other = clock[1 - rec[1]]
-        return other is not None and (rec[0] < other or (rec[1] == 0 and rec[0] == other))
-
-    kept = [rec for rec in timeline if not settled(rec)]
-    for side in (0, 1):
-        kept += [rec for rec in timeline if rec[1] == side and settled(rec)][-1:]
-    state.update((json.dumps({"clock": clock, "open": kept}),))
-    yield pd.DataFrame(out, columns=["src_topic", "src_partition", "src_offset", "key", "left_v", "right_v"])
-
-
-def sessions(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Activity sessions of one key: input ``ts_us``; emits the key's full session list.
-
-    Stored sessions and new points are merged as intervals, so a late record
-    can extend, open or bridge sessions.
-    """
-    stored = _load(state, [])
-    points = [[int(t), int(t), 1] for t in _frame(pdfs)["ts_us"]]
-    intervals = sorted(stored + points)
-    merged: list[list[int]] = []
-    for start, end, n in intervals:
-        if merged and start - merged[-1][1] <= SESSION_GAP_US:
-            merged[-1][1] = max(merged[-1][1], end)
-            merged[-1][2] += n
-        else:
-            merged.append([start, end, n])
-    state.update((json.dumps(merged),))
-    yield pd.DataFrame([(key[0], s, e, n) for s, e, n in merged], columns=["key", "start_us", "end_us", "records"])
-
-
 def snapshot_stage(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Stage 1 for one family: input ``partition, offset, ts_us, members``.
 

@@ -1,0 +1,87 @@
+"""Keyed streams step by step: one micro-batch against the rows kept from earlier ones.
+
+A step takes the stored rows of the keys that a micro-batch touches and the batch's
+records, and returns what to emit and the rows to store from now on.  Both are plain
+tables: a key's rows are walked by segmented scans (:mod:`keystate.operators.scan`), so
+neither a hot key nor a long backlog has to fit into one task.  Nothing expires.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keystate.operators.ordering import with_arrival
+from keystate.operators.pair_join import ARRIVAL_ORDER, LEFT
+from keystate.operators.scan import Running, running
+
+# Gap of record time that ends an activity session.
+SESSION_GAP = "interval 30 minutes"
+
+PAIR_STATE = (
+    "key string, side int, topic string, partition int, offset bigint, arrival timestamp, v string, "
+    "partner struct<arrival:timestamp,side:int,partition:int,offset:bigint>"
+)
+
+
+def pair_step(stored: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Latest-pair join of ``key, side, topic, partition, offset, ts, v`` with stored rows.
+
+    A later batch of one side can still bring records that belong before some of the
+    other side.  The stored rows are therefore those that such a newcomer could precede,
+    each with the partner it was last paired with, and the last record of each side
+    before them.  A record whose partner changes is emitted again.
+    """
+    clocks = stored.groupBy("key", "side").agg(F.max("arrival").alias("ts"))
+    before_all = clocks.selectExpr(
+        "key", "side", "cast(null as string) topic", "-1 partition", "-1L offset", "ts", "cast(null as string) v"
+    )
+    new = with_arrival(before_all.unionByName(records), ["side", "key"]).where("offset >= 0").drop("ts")
+    timeline = stored.unionByName(new, allowMissingColumns=True)
+    is_left, at = F.col("side") == LEFT, F.struct(*ARRIVAL_ORDER)
+    record = F.struct(at.alias("at"), "v")
+    scanned = running(timeline, ["key"], ARRIVAL_ORDER, F.unix_micros("arrival"), [
+        Running("_ll", "last", F.when(is_left, record), before=True),
+        Running("_lr", "last", F.when(~is_left, record), before=True),
+    ])
+    other = F.when(is_left, F.col("_lr")).otherwise(F.col("_ll"))
+    walked = scanned.withColumn("other", other).drop("_ll", "_lr").checkpoint()
+
+    pairs = walked.where(F.col("other").isNotNull() & ~F.col("other.at").eqNullSafe(F.col("partner"))).select(
+        F.col("topic").alias("src_topic"),
+        F.col("partition").alias("src_partition"),
+        F.col("offset").alias("src_offset"),
+        "key",
+        F.struct(F.when(is_left, F.col("v")).otherwise(F.col("other.v")).alias("v")).alias("left"),
+        F.struct(F.when(is_left, F.col("other.v")).otherwise(F.col("v")).alias("v")).alias("right"),
+    )
+
+    # Newcomers follow the last record of their side, so they come after the earlier of both
+    # sides' last records.  Of what lies before it, only its partner can still be paired.
+    last = F.struct(at.alias("at"), F.col("other.at").alias("partner"))
+    lasts = walked.groupBy("key").agg(F.max(F.when(is_left, last)).alias("l"), F.max(F.when(~is_left, last)).alias("r"))
+    # Written, so that adaptive execution can split a hot key in the join.
+    ends = lasts.where("l is not null and r is not null").select("key", F.least("l", "r").alias("end")).checkpoint()
+    kept = walked.join(ends, "key", "left").where(
+        F.col("end").isNull() | (at >= F.col("end.at")) | (at == F.col("end.partner"))
+    )
+    return pairs, kept.select(*stored.columns[:-1], F.col("other.at").alias("partner"))
+
+
+def session_step(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """All activity sessions of the keys of ``key, ts``, with their stored sessions.
+
+    Sessions and records are merged as intervals, so a late record can extend, open or
+    bridge sessions.
+    """
+    points = records.select("key", F.col("ts").alias("session_start"), F.col("ts").alias("session_end"), F.lit(1).cast("bigint").alias("records"))
+    order, at = ["session_start", "session_end"], F.unix_micros("session_start")
+    spans = stored.unionByName(points).groupBy("key", *order).agg(F.sum("records").alias("records"))
+    reached = running(spans, ["key"], order, at, [Running("reach", "max", F.col("session_end"), before=True)])
+    opens = F.col("reach").isNull() | (F.col("session_start") > F.col("reach") + F.expr(SESSION_GAP))
+    first = Running("first", "max", F.when(opens, F.col("session_start")))
+    return (
+        running(reached, ["key"], order, at, [first])
+        .groupBy("key", F.col("first").alias("session_start"))
+        .agg(F.max("session_end").alias("session_end"), F.sum("records").alias("records"))
+    )

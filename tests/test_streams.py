@@ -10,14 +10,16 @@ import json
 import os
 import tempfile
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 import model
-from keystate.sources.topics import read_topic_stream
+from keystate.sources.topics import TOPIC_SCHEMA, read_topic_stream
 from keystate.sources import tables
 from keystate.streaming import jobs
+from keystate.streaming.steps import session_step
 
 PIECES = 4
 
@@ -109,6 +111,22 @@ def test_mirrored_join_stream_over_uneven_triggers(spark, small, tmp_path):
     assert len(rows) == len(set(rows)) and {tuple(r) for r in rows} == model.mirrored_join(small)
 
 
+def test_mirrored_join_stream_keeps_open_records_as_rows(spark, tmp_path):
+    state = lambda: {(r.side, r.offset) for r in tables.read_bucketed(spark, f"{tmp_path}/out/state", jobs.PAIR_STATE).collect()}
+    seen = []
+    for side, offsets in [("left", range(50)), ("right", [20]), ("right", [60])]:
+        for name in ("left", "right"):
+            rows = [(b"k", f"{name}{i}".encode(), name, 0, i, datetime(2024, 1, 1) + timedelta(minutes=i)) for i in offsets if name == side]
+            spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
+        jobs._await(jobs.start_mirrored_join(stream(spark, tmp_path, "left"), stream(spark, tmp_path, "right"), f"{tmp_path}/out"))
+        seen.append(state())
+    lefts = {(0, i) for i in range(50)}
+    assert seen[0] == lefts and seen[1] == {(1, 20)} | {(0, i) for i in range(20, 50)}
+    pairs = {(r.src_topic, r.src_offset): r.value for r in jobs.read_mirrored(spark, f"{tmp_path}/out").collect() if r.form == 1}
+    want = {("left", i): f'"Join1: left{i} right20"' for i in range(21, 50)}
+    assert pairs == want | {("right", 20): '"Join1: left20 right20"', ("right", 60): '"Join1: left49 right60"'}
+
+
 def test_membership_index_stream(spark, small, cut_small, tmp_path):
     out = str(tmp_path / "index")
     for q in jobs.start_membership_stage_one(stream(spark, cut_small, "family_snapshots"), f"{out}/stage1"):
@@ -153,6 +171,14 @@ def test_key_sessions_stream(spark, small, cut_small, tmp_path):
     assert got == want
 
 
+def test_late_records_bridge_stored_sessions(spark):
+    at = lambda minute: datetime(2024, 1, 1) + timedelta(minutes=minute)
+    stored = spark.createDataFrame([("k", at(0), at(10), 3), ("k", at(60), at(60), 1), ("k", at(200), at(210), 2)], jobs.SESSION_SCHEMA)
+    late = spark.createDataFrame([("k", at(m)) for m in (35, 35, 300, 60)], "key string, ts timestamp")
+    rows = {tuple(r) for r in session_step(stored, late).collect()}
+    assert rows == {("k", at(0), at(60), 7), ("k", at(200), at(210), 2), ("k", at(300), at(300), 1)}
+
+
 def test_derived_column_stream_restart_writes_nothing_twice(spark, small, cut_small, tmp_path):
     out = str(tmp_path / "derived_restart")
     part = str(tmp_path / "ab_part")
