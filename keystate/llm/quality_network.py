@@ -190,24 +190,27 @@ def score(texts: Iterable[str | None], weights: Weights) -> np.ndarray:
     return _sigmoid(total / np.maximum(1, sizes))
 
 
-def train_network(spark: SparkSession, labelled: DataFrame, settings: NetworkSettings = NetworkSettings()) -> Weights:
-    """Fits the network on ``labelled``: doc_id, text and label (0 or 1).
-
-    Rows with a null in one of them are left out.  Of each label about ``docs_per_label``
-    documents are used, chosen by a hash of their ids, and of each document
-    ``chunks_per_doc`` chunks at even distances from its start to its end.
+def train_network(
+    spark: SparkSession, docs: DataFrame, labels: DataFrame, settings: NetworkSettings = NetworkSettings()
+) -> Weights:
+    """Fits the network on ``docs`` (doc_id, text) with the 0 or 1 that ``labels`` (doc_id, label) gives them.
+
+    Documents without text or label are left out, and repeated ids count once.  Of each label
+    about ``docs_per_label`` documents are used, chosen by a hash of their ids, and of each
+    document ``chunks_per_doc`` chunks at even distances from its start to its end.
     """
-    usable = labelled.select("doc_id", "text", F.col("label").cast("int").alias("label")).dropna().where("label in (0, 1)")
+    usable = labels.select("doc_id", F.col("label").cast("int").alias("label")).dropna().where("label in (0, 1)")
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     share = F.when(F.col("label") == 1, settings.docs_per_label / counts.get(1, 1)).otherwise(settings.docs_per_label / counts.get(0, 1))
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).groupBy("doc_id").agg(F.min("label").alias("label"))
     raw = F.encode("text", "UTF-8")
     last = F.greatest(F.octet_length("text") - CHUNK, F.lit(0))
     apart = max(1, settings.chunks_per_doc - 1)
     starts = F.array_distinct(F.array(*[F.floor(last * i / apart).cast("int") for i in range(settings.chunks_per_doc)]))
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select(
-        "doc_id", "label", F.transform(starts, lambda at: F.substring(raw, at + 1, F.lit(CHUNK))).alias("chunks")
-    )
-    rows = sorted(sample.collect(), key=lambda r: r["doc_id"])
+    chunks = F.transform(starts, lambda at: F.substring(raw, at + 1, F.lit(CHUNK)))
+    # The chosen ids are few by the settings, so the texts need no shuffle.
+    sample = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select("doc_id", "label", chunks.alias("chunks"))
+    rows = sorted(sample.groupBy("doc_id").agg(F.min(F.struct("label", "chunks")).alias("r")).select("doc_id", "r.*").collect())
     documents = [tuple(np.concatenate(part) for part in zip(*[chunks_of(bytes(c)) for c in r["chunks"]])) for r in rows]
     return fit(documents, np.array([r["label"] for r in rows], dtype=int), settings)
 
@@ -235,6 +238,6 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    weights = train_network(spark, docs.where(~held_out).join(labels, "doc_id"))
+    weights = train_network(spark, docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), text_quality(spark, F.col("text"), weights).alias("score"))
     return scored.select("*", (F.col("score") >= GOOD).cast("int").alias("predicted"))

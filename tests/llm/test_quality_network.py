@@ -63,7 +63,7 @@ def test_held_out_documents_are_told_apart(spark):
     rng = random.Random(3)
     rows = [(i, junk(rng) if i % 4 == 0 else prose(rng), int(i % 4 != 0), "clash") for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int, score string")
-    weights = network.train_network(spark, docs.where("doc_id < 400"), SMALL)
+    weights = network.train_network(spark, docs, docs.where("doc_id < 400"), SMALL)
     scored = docs.where("doc_id >= 400").select("label", network.text_quality(spark, docs["text"], weights).alias("p")).collect()
     assert sum((r.p >= network.GOOD) == (r.label == 1) for r in scored) >= 0.97 * len(scored)
     long = "".join(prose(rng) + ". " for _ in range(2000))
@@ -76,6 +76,6 @@ def test_without_labels_of_both_kinds_texts_still_get_a_score(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, label int")
     one_label = spark.createDataFrame([(1, "a", 1), (2, None, 1), (None, "b", 0), (3, "c", None)], "doc_id long, text string, label int")
     for labelled in (empty, one_label):
-        weights = network.train_network(spark, labelled, SMALL)
+        weights = network.train_network(spark, labelled, labelled, SMALL)
         assert 0 <= network.score(["text"], weights)[0] <= 1
     assert len(network.score([], weights)) == 0
