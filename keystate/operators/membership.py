@@ -103,12 +103,12 @@ def final_states(kept: DataFrame) -> DataFrame:
     return kept.groupBy("person").agg(F.sort_array(F.collect_list("members")).alias("family_states"))
 
 
-def membership_changelog(rows: DataFrame) -> DataFrame:
-    """Stage 2 as a changelog: the person's record after every stage-1 row.
+def membership_changelog(rows: DataFrame, asked: Column | None = None) -> DataFrame:
+    """Stage 2 as a changelog: the person's record after every stage-1 row, or after those ``asked`` for.
 
     ``rows`` are stage-1 rows with ``ord`` (global arrival order) and the
     snapshot's ``partition`` and ``offset``.  Output: ``partition, offset, id,
-    family_states``.
+    family_states`` and ``arrival``, the row's time in that order.
 
     Plan: the family list of a person at a row is an as-of lookup.  Every row
     becomes a query point for each family the person had joined by then; the
@@ -122,7 +122,8 @@ def membership_changelog(rows: DataFrame) -> DataFrame:
     facts = rows.select("person", "family", "ord", F.lit(0).alias("is_query"), cand.alias("cand"),
                         F.lit(None).cast("int").alias("q_partition"), F.lit(None).cast("bigint").alias("q_offset"))
     joined = rows.groupBy("person", "family").agg(F.min("ord").alias("first_ord"))
-    events = rows.select("person", F.col("ord").alias("q_ord"), F.col("partition").alias("q_partition"), F.col("offset").alias("q_offset"))
+    events = rows if asked is None else rows.where(asked)
+    events = events.select("person", F.col("ord").alias("q_ord"), F.col("partition").alias("q_partition"), F.col("offset").alias("q_offset"))
     queries = events.join(joined, "person").where(F.col("first_ord") <= F.col("q_ord")).select(
         "person", "family", F.col("q_ord").alias("ord"), F.lit(1).alias("is_query"),
         F.lit(None).cast(facts.schema["cand"].dataType).alias("cand"), "q_partition", "q_offset",
@@ -134,7 +135,7 @@ def membership_changelog(rows: DataFrame) -> DataFrame:
     return (
         scanned.where(F.col("is_query") == 1)
         .groupBy(F.col("q_partition").alias("partition"), F.col("q_offset").alias("offset"), F.col("person").alias("id"))
-        .agg(F.sort_array(F.collect_list(F.col("kept.members"))).alias("family_states"))
+        .agg(F.sort_array(F.collect_list(F.col("kept.members"))).alias("family_states"), F.max("ord.arrival").alias("arrival"))
     )
 
 

@@ -24,7 +24,7 @@ from keystate.operators.records import decode_snapshots, snapshot_rejects, valid
 from keystate.plans import sql_blocks
 from keystate.session import fresh_dir
 from keystate.sources import tables
-from keystate.sources.topics import as_topic_records, read_topic, write_quarantine, write_topic_folder
+from keystate.sources.topics import as_topic_records, read_topic, with_offsets, write_quarantine, write_topic_folder
 
 SNAPSHOT_TABLE = "family_snapshots"
 OUTPUT_TOPIC = "family-members"
@@ -76,20 +76,18 @@ def last_write_wins(spark: SparkSession, base: str) -> DataFrame:
     return kept_rows(spark, base).select("person", "family", "ts", "members")
 
 
-def changelog(spark: SparkSession, base: str) -> DataFrame:
-    return m.membership_changelog(stage_one(spark, base))
-
-
 INDEX_SCHEMA = "partition int, offset bigint, id string, family_states array<array<string>>"
 
 
-def run_membership_index(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+def run_membership_index(spark: SparkSession, source_dir: str, out_dir: str, partitions: int | None = None) -> DataFrame:
     """Run the index: quarantine rejects, write person records to a topic folder.
 
     Stage 1 is written once to ``<out>/stage1`` (the changelog reads it three
     ways, and a written table keeps decoding from running three times); the
     changelog is computed once into ``<out>/rows``; the topic records are
-    encoded from that table and the table is returned.
+    encoded from that table and the table is returned.  With ``partitions`` the
+    records get their places in a topic of so many partitions; without, the
+    topic's own writer gives them.
     """
     raw = read_topic(spark, source_dir, SNAPSHOT_TABLE)
     write_quarantine(snapshot_rejects(raw), f"{out_dir}/quarantine")
@@ -98,7 +96,14 @@ def run_membership_index(spark: SparkSession, source_dir: str, out_dir: str) ->
     rows = m.membership_changelog(spark.read.schema(stage1.schema).parquet(f"{out_dir}/stage1"))
     rows.write.parquet(f"{out_dir}/rows")
     written = spark.read.schema(INDEX_SCHEMA).parquet(f"{out_dir}/rows")
-    records = as_topic_records(written, F.encode("id", "UTF-8"), F.encode(codec.person_json("id", "family_states"), "UTF-8"), OUTPUT_TOPIC)
+    value = F.encode(codec.person_json("id", "family_states"), "UTF-8")
+    if partitions is None:
+        records = as_topic_records(written, F.encode("id", "UTF-8"), value, OUTPUT_TOPIC)
+    else:
+        ordered = spark.read.schema(rows.schema).parquet(f"{out_dir}/rows").withColumn("key", F.encode("id", "UTF-8"))
+        order = ["arrival", "partition_from", "offset_from", "key"]
+        placed = with_offsets(ordered.withColumnsRenamed({"partition": "partition_from", "offset": "offset_from"}), order, partitions)
+        records = placed.select("key", value.alias("value"), F.lit(OUTPUT_TOPIC).alias("topic"), "partition", "offset", F.col("arrival").alias("timestamp"))
     write_topic_folder(records, f"{out_dir}/topic")
     return written
 

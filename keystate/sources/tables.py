@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, LongType, StructField, StructType
 
 _VERSION_PREFIX = "v="
 
@@ -107,69 +108,41 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
-# --- bucketed upsert tables -----------------------------------------------------
+# --- tables of appended batches --------------------------------------------------
 #
-# A keyed table that takes small, frequent upserts (a streaming sink) should not
-# be rewritten whole per batch.  Keys hash into a fixed number of buckets; a
-# batch rewrites only the buckets it touches, as ``<root>/v=<batch>/bucket=<b>``,
-# and readers take the newest committed version of every bucket.  A key lives
-# in one bucket, so each key is always seen whole; a replayed batch rewrites
-# the same buckets with the same rows.
+# A streaming sink never changes what it has written.  Each micro-batch appends its rows as
+# ``<root>/batch_id=<n>``; a replayed batch writes the same folder again.  Where rows replace
+# earlier ones, the reader takes the newest row per key.
 
-DEFAULT_BUCKETS = 64
 
+def append_batch(rows: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write the rows of one micro-batch."""
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root}/batch_id={batch_id}")
 
-def bucket_of(keys: list[str], buckets: int) -> "F.Column":
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
+def _typed(schema: str | StructType, **more: DataType) -> StructType:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType([f for f in fields if f.name not in more] + [StructField(n, t) for n, t in more.items()])
 
-def _bucket_paths(spark: SparkSession, root: str) -> dict[int, str]:
-    """Newest committed folder of every bucket."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return {}
-    jvm = spark.sparkContext._jvm
-    newest: dict[int, tuple[int, str]] = {}
-    for vst in fs.listStatus(p):
-        name = vst.getPath().getName()
-        if not (vst.isDirectory() and name.startswith(_VERSION_PREFIX)):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(vst.getPath(), "_SUCCESS")):
-            continue
-        version = int(name[len(_VERSION_PREFIX):])
-        for bst in fs.listStatus(vst.getPath()):
-            bname = bst.getPath().getName()
-            if bst.isDirectory() and bname.startswith("bucket="):
-                b = int(bname[len("bucket="):])
-                if b not in newest or newest[b][0] < version:
-                    newest[b] = (version, bst.getPath().toString())
-    return {b: path for b, (_, path) in newest.items()}
-
-
-def read_bucketed(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The current rows of a bucketed upsert table."""
-    paths = list(_bucket_paths(spark, root).values())
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def upsert_bucketed(spark: SparkSession, root: str, changes: DataFrame, keys: list[str], version: int,
-                    buckets: int = DEFAULT_BUCKETS) -> bool:
-    """Merge keyed ``changes`` into a bucketed table as ``version``, rewriting
-    only the buckets they touch.  A version at or below a committed one is a
-    replay and is skipped."""
-    done = _published_versions(spark, root)
-    if done and version <= done[-1]:
-        return False
-    tagged = changes.withColumn("bucket", bucket_of(keys, buckets))
-    # At most ``buckets`` values: the set of folders this batch rewrites.
-    touched = sorted(r[0] for r in tagged.select("bucket").distinct().collect())
-    current = _bucket_paths(spark, root)
-    old_paths = [current[b] for b in touched if b in current]
-    fresh = tagged
-    if old_paths:
-        old = spark.read.schema(changes.schema).parquet(*old_paths).withColumn("bucket", bucket_of(keys, buckets))
-        fresh = old.join(tagged.select(*keys).distinct(), keys, "left_anti").unionByName(tagged)
-    fresh.write.mode("overwrite").partitionBy("bucket").parquet(version_path(root, version))
-    return True
+
+def read_batches(spark: SparkSession, root: str, schema: str | StructType, before: int | None = None) -> DataFrame:
+    """All appended rows with their ``batch_id``, or those of the batches before ``before``."""
+    wanted = _typed(schema, batch_id=LongType())
+    if before == 0:  # nothing is written yet
+        return spark.createDataFrame([], wanted)
+    rows = spark.read.schema(wanted).parquet(root)
+    return rows if before is None else rows.where(F.col("batch_id") < before)
+
+
+def read_upserts(
+    spark: SparkSession, root: str, schema: str | StructType, keys: list[str], before: int | None = None, order: str = "batch_id"
+) -> DataFrame:
+    """The newest row per key (the highest ``order``), without keys whose newest row deletes them.
+
+    A row deletes its key when its column ``deleted``, which need not exist, is true.
+    """
+    names = _typed(schema).names
+    rows = read_batches(spark, root, _typed(schema, deleted=BooleanType()), before)
+    values = F.struct(*[n for n in names if n not in keys], "deleted")
+    last = rows.groupBy(*keys).agg(F.max_by(values, F.struct(order)).alias("_row"))
+    return last.where("_row.deleted is not true").select(*[F.col(n if n in keys else f"_row.{n}").alias(n) for n in names])

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystate.functions.codec import decode_utf8
+from keystate.operators.numbering import with_numbers
 
 TOPIC_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -113,6 +114,23 @@ def as_topic_records(df: DataFrame, key: Column, value: Column, topic: str, time
     )
 
 
+def partition_of(key: Column, partitions: int) -> Column:
+    """The topic partition of a record: it depends on the bytes of its key and on the number of partitions only."""
+    return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
+
+
+def with_offsets(records: DataFrame, order: list[str], partitions: int = 8, ends: DataFrame | None = None) -> DataFrame:
+    """Records as a topic holds them: dealt to partitions by key, with gapless offsets along ``order``.
+
+    ``ends`` (``partition, next_offset``) lets the offsets continue those of records written earlier.
+    """
+    placed = with_numbers(records.withColumn("partition", partition_of(F.col("key"), partitions)), "partition", order, "offset")
+    if ends is None:
+        return placed
+    continued = placed.join(F.broadcast(ends), "partition", "left")  # one row per partition
+    return continued.withColumn("offset", F.col("offset") + F.coalesce("next_offset", F.lit(0))).drop("next_offset")
+
+
 def write_topic_folder(records: DataFrame, path: str, mode: str = "append") -> None:
     """Append producer records to a topic folder (Parquet, topic layout)."""
     records.select(*TOPIC_COLUMNS).write.mode(mode).parquet(path)

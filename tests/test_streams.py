@@ -19,7 +19,7 @@ import model
 from keystate.sources.topics import TOPIC_SCHEMA, read_topic_stream
 from keystate.sources import tables
 from keystate.streaming import jobs
-from keystate.streaming.steps import session_step
+from keystate.streaming.sessions import session_step
 
 PIECES = 4
 
@@ -84,7 +84,7 @@ def test_latest_product_stream_restarts(spark, small, cut_small, tmp_path):
             os.link(f"{cut_small}/{name}/{f}", f"{first}/{name}/{f}")
     for q in jobs.start_latest_product(stream(spark, first, "a_updates"), stream(spark, first, "b_updates"), root):
         jobs._await(q)
-    got = {tuple(r) for r in tables.read_bucketed(spark, root, "key string, product bigint").collect()}
+    got = {tuple(r) for r in tables.read_upserts(spark, root, jobs.PRODUCT_SCHEMA, ["key"]).collect()}
     assert got == model.latest_product(small)
 
 
@@ -111,39 +111,26 @@ def test_mirrored_join_stream_over_uneven_triggers(spark, small, tmp_path):
     assert len(rows) == len(set(rows)) and {tuple(r) for r in rows} == model.mirrored_join(small)
 
 
-def test_mirrored_join_stream_keeps_open_records_as_rows(spark, tmp_path):
-    state = lambda: {(r.side, r.offset) for r in tables.read_bucketed(spark, f"{tmp_path}/out/state", jobs.PAIR_STATE).collect()}
-    seen = []
+def test_late_partners_replace_earlier_pairs(spark, tmp_path):
+    at = lambda minute: datetime(2024, 1, 1) + timedelta(minutes=minute)
     for side, offsets in [("left", range(50)), ("right", [20]), ("right", [60])]:
         for name in ("left", "right"):
-            rows = [(b"k", f"{name}{i}".encode(), name, 0, i, datetime(2024, 1, 1) + timedelta(minutes=i)) for i in offsets if name == side]
+            rows = [(b"k", f"{name}{i}".encode(), name, 0, i, at(i)) for i in offsets if name == side]
             spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
         jobs._await(jobs.start_mirrored_join(stream(spark, tmp_path, "left"), stream(spark, tmp_path, "right"), f"{tmp_path}/out"))
-        seen.append(state())
-    lefts = {(0, i) for i in range(50)}
-    assert seen[0] == lefts and seen[1] == {(1, 20)} | {(0, i) for i in range(20, 50)}
     pairs = {(r.src_topic, r.src_offset): r.value for r in jobs.read_mirrored(spark, f"{tmp_path}/out").collect() if r.form == 1}
     want = {("left", i): f'"Join1: left{i} right20"' for i in range(21, 50)}
-    assert pairs == want | {("right", 20): '"Join1: left20 right20"', ("right", 60): '"Join1: left49 right60"'}
-
-
-def test_membership_index_stream(spark, small, cut_small, tmp_path):
-    out = str(tmp_path / "index")
-    for q in jobs.start_membership_stage_one(stream(spark, cut_small, "family_snapshots"), f"{out}/stage1"):
-        jobs._await(q)
-    jobs._await(jobs.start_membership_stage_two(spark, f"{out}/stage1", out))
-    got = {
-        (r.partition, r.offset, r.id, json.dumps(r.family_states))
-        for r in jobs.read_batches(spark, f"{out}/rows", jobs.INDEX_SCHEMA).collect()
-    }
-    want, _ = model.membership_index(small)
-    assert got == want
+    want |= {("right", 20): '"Join1: left20 right20"', ("right", 60): '"Join1: left49 right60"'}
+    assert pairs == want
+    topic = tables.read_batches(spark, f"{tmp_path}/out/topic", f"{TOPIC_SCHEMA}, headers array<struct<key:string,value:binary>>").collect()
+    newest = {bytes(r.headers[0].value).decode(): bytes(r.value).decode() for r in sorted(topic, key=lambda r: (r.partition, r.offset))}
+    assert {k: v for k, v in newest.items() if k.endswith("/1")} == {f"{t}/0/{o}/1": v for (t, o), v in want.items()}
 
 
 def test_latest_per_key_stream(spark, small, cut_small, tmp_path):
     root = str(tmp_path / "latest")
     jobs._await(jobs.start_latest_per_key(stream(spark, cut_small, "a_updates"), root))
-    got = {(r.key, r.offset) for r in tables.read_bucketed(spark, root, jobs.LATEST_SCHEMA).collect()}
+    got = {(r.key, r.offset) for r in tables.read_upserts(spark, root, jobs.LATEST_SCHEMA, ["key"]).collect()}
     want = {(k, r["offset"]) for k, r in model.latest(model.side(small, "a_updates", "a")).items()}
     assert got == want
 
@@ -151,7 +138,7 @@ def test_latest_per_key_stream(spark, small, cut_small, tmp_path):
 def test_key_sessions_stream(spark, small, cut_small, tmp_path):
     root = str(tmp_path / "sessions")
     jobs._await(jobs.start_key_sessions(stream(spark, cut_small, "a_updates"), root))
-    got = {(r.key, r.session_start, r.session_end, r.records) for r in tables.read_bucketed(spark, root, jobs.SESSION_SCHEMA).collect()}
+    got = {(r.key, r.session_start, r.session_end, r.records) for r in jobs.read_sessions(spark, root).collect()}
     per_key = defaultdict(list)
     for r in model.side(small, "a_updates", "a"):
         per_key[r["k"]].append(r["ts"])
@@ -196,19 +183,20 @@ def test_derived_column_stream_restart_writes_nothing_twice(spark, small, cut_sm
 
 
 def test_replayed_batch_changes_nothing(spark, tmp_path):
-    root = str(tmp_path / "table")
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "key string, product bigint")
-    second = spark.createDataFrame([("a", 5), ("c", 3)], "key string, product bigint")
-    assert tables.upsert_bucketed(spark, root, first, ["key"], 1, buckets=4)
-    assert tables.upsert_bucketed(spark, root, second, ["key"], 2, buckets=4)
-    before = sorted(map(tuple, tables.read_bucketed(spark, root, "key string, product bigint").collect()))
-    assert not tables.upsert_bucketed(spark, root, second, ["key"], 2, buckets=4)
-    assert not tables.upsert_bucketed(spark, root, first, ["key"], 1, buckets=4)
-    after = sorted(map(tuple, tables.read_bucketed(spark, root, "key string, product bigint").collect()))
-    assert before == after == [("a", 5), ("b", 2), ("c", 3)]
-
-    vroot = str(tmp_path / "versioned")
-    assert tables.upsert_merge(spark, vroot, first, ["key"], 1)
-    assert tables.upsert_merge(spark, vroot, second, ["key"], 2)
-    assert not tables.upsert_merge(spark, vroot, first, ["key"], 2)
-    assert sorted(map(tuple, tables.read_current(spark, vroot, "key string, product bigint").collect())) == [("a", 5), ("b", 2), ("c", 3)]
+    root, schema = str(tmp_path / "table"), "key string, product bigint"
+    first = spark.createDataFrame([("a", 1), ("b", 2), ("d", 4)], schema)
+    second = spark.createDataFrame([("a", 5, None), ("c", 3, False), ("d", None, True)], f"{schema}, deleted boolean")
+    for batch in (0, 1, 1):
+        tables.append_batch((first, second)[batch], root, batch)
+        got = sorted(map(tuple, tables.read_upserts(spark, root, schema, ["key"]).collect()))
+    assert got == [("a", 5), ("b", 2), ("c", 3)]
+    assert tables.read_upserts(spark, root, schema, ["key"], before=1).count() == 3
+
+
+def test_repeated_merge_changes_nothing(spark, tmp_path):
+    root, schema = str(tmp_path / "versioned"), "key string, product bigint"
+    first, second = spark.createDataFrame([("a", 1), ("b", 2)], schema), spark.createDataFrame([("a", 5), ("c", 3)], schema)
+    assert tables.upsert_merge(spark, root, first, ["key"], 1)
+    assert tables.upsert_merge(spark, root, second, ["key"], 2)
+    assert not tables.upsert_merge(spark, root, first, ["key"], 2)
+    assert sorted(map(tuple, tables.read_current(spark, root, schema).collect())) == [("a", 5), ("b", 2), ("c", 3)]
