@@ -56,6 +56,23 @@ def json_object(text: Column | str) -> Column:
     return F.when(alone, F.get(pair, F.lit(0)).try_cast("map<string,variant>"))
 
 
+def json_fields(text: Column | str) -> Column:
+    """``array<struct<key, value>>``: name and Variant type name of each top-level field, or null.
+
+    Null unless ``text`` is one JSON object (as in :func:`json_object`).  A repeated name is
+    allowed here, and its last value counts.
+    """
+    t = _col(text)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    seal = F.xxhash64(t).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), t, F.lit(","), seal, F.lit("]")), "array<string>", strict)
+    alone = F.ltrim(t, F.lit(" \t\n\r")).startswith("{") & (F.size(pair) == 2) & (F.get(pair, F.lit(1)) == seal)
+    entries = F.map_entries(F.from_json(F.when(alone, F.get(pair, F.lit(0))), "map<string,variant>", strict))
+    typed = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), F.schema_of_variant(e["value"]).alias("value")))
+    later = lambda e, i: F.exists(F.slice(typed, i + 2, F.size(typed)), lambda other: other["key"] == e["key"])
+    return F.filter(typed, lambda e, i: ~later(e, i))
+
+
 def variant_type(v: Column) -> Column:
     """The Variant's type name, e.g. ``STRING``, ``BIGINT``, ``VOID`` for JSON null."""
     return F.schema_of_variant(v)

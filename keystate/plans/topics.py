@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from keystate.functions import codec
 from keystate.functions.timefns import millis_between, utc_date, utc_hour
 from keystate.operators.records import decode_long_record, decode_snapshots
+from keystate.operators.numbering import with_numbers
 from keystate.operators.scan import Running, running
 from keystate.plans import sql_blocks
 from keystate.session import fresh_dir, ship_package
 from keystate.sources import tables
-from keystate.sources.topics import TOPIC_COLUMNS, TOPIC_TABLES, read_topic, read_topics
+from keystate.sources.topics import TOPIC_COLUMNS, TOPIC_TABLES, partition_of, read_topic, read_topics
 
 TEXT_TABLES = ["left_texts", "right_texts"]
 # JSON topics and the integer fields their values must carry.
@@ -247,6 +248,48 @@ def key_update_rate_anomalies(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# Partitions of the topic that :func:`repartition_topic` writes.
+MORE_PARTITIONS = 12
+
+
+def repartition_topic(spark: SparkSession, base: str, partitions: int = MORE_PARTITIONS) -> DataFrame:
+    """Copy the family topic into one with more partitions, with new gapless offsets.
+
+    ``src_partition, src_offset, key, value, timestamp, partition, offset``.  A key's records go to
+    one partition and keep their order; records without a key are spread by their old place.
+    """
+    out = fresh_dir(spark, "repartitioned_topic")
+    raw = read_topic(spark, base, "family_snapshots").select(
+        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "key", "value", "timestamp"
+    )
+    dealt = F.coalesce("key", F.concat_ws("/", "src_partition", "src_offset").cast("binary"))
+    placed = with_numbers(raw.withColumn("partition", partition_of(dealt, partitions)), "partition", ["src_partition", "src_offset"], "offset")
+    placed.write.parquet(out)
+    return spark.read.schema(placed.schema).parquet(out)
+
+
+# JSON types of the Variant type names that are not numbers.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
+
+def json_field_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Which top-level fields the JSON topics' objects hold, with which types, how often and when.
+
+    ``topic, field, type, records, first_seen, last_seen``.  Values that are not one JSON object
+    are left out.  Of a repeated name the last value counts.
+    """
+    raw = read_topics(spark, base, [*JSON_FIELDS, "family_snapshots"])
+    objects = raw.select("topic", "timestamp", codec.json_fields(codec.decode_utf8("value")).alias("fields"))
+    kind = F.col("field.value")
+    named = F.when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object")
+    for variant, name in JSON_TYPES.items():
+        named = named.when(kind == variant, name)
+    each = objects.select("topic", "timestamp", F.explode("fields").alias("field"))
+    return each.groupBy("topic", F.col("field.key").alias("field"), named.otherwise("number").alias("type")).agg(
+        F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+
+
 # --- SQL restatements (DuckDB, over the raw tables registered as views) ------
 
 ALL_TOPICS_SQL = " UNION ALL ".join(f"SELECT * FROM {t}" for t in TOPIC_TABLES)
@@ -336,3 +379,12 @@ WITH k AS (SELECT topic, {sql_blocks.utf8('key')} AS key, count(*) AS records FR
      g AS (SELECT topic, norm_key FROM n GROUP BY 1, 2 HAVING count(*) >= 2)
 SELECT n.topic, n.norm_key, n.key, n.records FROM n JOIN g USING (topic, norm_key)
 """
+
+JSON_FIELD_PROFILE_SQL = f"""
+WITH o AS (SELECT topic, ts, v, unnest(json_keys(v)) AS field
+           FROM ({' UNION ALL '.join(sql_blocks.decoded(t) for t in [*JSON_FIELDS, 'family_snapshots'])}) WHERE {sql_blocks.is_object('v')}),
+     t AS (SELECT topic, ts, field, json_type(v, '$."' || field || '"') AS type FROM o)
+SELECT topic, field, CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'array'
+         WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS type, count(*) AS records, min(ts) AS first_seen, max(ts) AS last_seen
+FROM t GROUP BY ALL
+"""
