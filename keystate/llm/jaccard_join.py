@@ -205,9 +205,9 @@ def _unpack(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_shingles(rows: pd.DataFrame) -> pd.DataFrame:
-    """The shingles of one bucket that several sets hold, by set.
+    """The shingles of one bucket that several sets hold, a row for each such set.
 
-    A shingle becomes a number that starts with its count, so that rare ones sort first.
+    So there are as many rows as shared shingles, however many buckets there are.  A shingle becomes a number that starts with its count, so that rare ones sort first.
     """
     known = rows["known"].to_numpy(dtype=bool)
     hashes, digests = _unpack(rows[~known])
@@ -219,10 +219,7 @@ def _shared_shingles(rows: pd.DataFrame) -> pd.DataFrame:
     digests = np.concatenate([digests[held > 1], known_digests])
     held = np.concatenate([held[held > 1], np.full(len(known_hashes), TOP_COUNT)])
     numbers = (held << 47) | (mix(hashes) >> np.uint64(17)).astype(np.int64)
-    order = np.argsort(digests, kind="stable")
-    high, first = np.unique(digests[order], return_index=True)
-    shared = np.split(numbers[order], first[1:]) if len(high) else []
-    return pd.DataFrame({"high": high, "shared": pd.Series(shared, dtype=object)})
+    return pd.DataFrame({"high": digests, "shared": numbers})
 
 
 def _meeting_points(docs: DataFrame, described: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -237,8 +234,8 @@ def _meeting_points(docs: DataFrame, described: DataFrame, settings: JoinSetting
     often = often.orderBy(F.desc("count"), "shingle").limit(FREQUENT_SHINGLES).collect()
     frequent = np.array([r["shingle"] for r in often], dtype=np.int64).view(np.uint64)
     postings = _post(docs, settings, frequent, max(1, -(-total // POSTINGS_A_BUCKET)))
-    shared = postings.groupBy("bucket").applyInPandas(_shared_shingles, "high long, shared array<long>")
-    shared = shared.groupBy("high").agg(F.array_sort(F.flatten(F.collect_list("shared"))).alias("shared"))
+    shared = postings.groupBy("bucket").applyInPandas(_shared_shingles, "high long, shared long")
+    shared = shared.groupBy("high").agg(F.array_sort(F.collect_list("shared")).alias("shared"))
     sets = described.groupBy("high", "low").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n")).where("node is not null")
     beyond = F.size("shared") - F.expr(f"({settings.percent} * n + 99) div 100").cast("int") + 1
     able = shared.join(sets, "high").withColumn("points", beyond).where("points > 0")
