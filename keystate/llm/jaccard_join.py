@@ -207,7 +207,8 @@ def _unpack(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _shared_shingles(rows: pd.DataFrame) -> pd.DataFrame:
     """The shingles of one bucket that several sets hold, a row for each such set.
 
-    So there are as many rows as shared shingles, however many buckets there are.  A shingle becomes a number that starts with its count, so that rare ones sort first.
+    So there are as many rows as shared shingles, however many buckets there are.  A shingle
+    becomes a number that starts with its count, so that rare ones sort first.
     """
     known = rows["known"].to_numpy(dtype=bool)
     hashes, digests = _unpack(rows[~known])

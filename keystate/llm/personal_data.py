@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystate.llm.expressions import let
+from keystate.llm.expressions import let, scan
 from keystate.session import work_root
 
 #: Span kinds in order; the patterns are possessive, so no text makes them backtrack.
@@ -33,6 +33,9 @@ PATTERNS = {
 SECRET = "secret"
 _TOKEN = r"A-Za-z0-9_=+/.:-"
 CANDIDATE = rf"(?<![{_TOKEN}])(?=[A-Za-z_=+/.:-]*+[0-9]|AKIA|ASIA)[{_TOKEN}]{{3,}}+"
+#: Punctuation at the end of a candidate, and a digit before a letter before a digit: each read in one pass.
+TRAILING = r"(?<![.:+/-])[.:+/-]++$"
+DIGIT_LETTER_DIGIT = "^[^0-9]*+[0-9][^A-Za-z]*+[A-Za-z][^0-9]*+[0-9]"
 LOCAL_PHONE = "^[0-9]{3}-[0-9]{4}$"
 CONTEXT_CHARS = 40
 
@@ -53,18 +56,27 @@ class SpanClassifier:
 
 
 def _spans(text: Column, pattern: str) -> Column:
-    """All matches of a pattern as structs of start, end (code points, end exclusive) and value."""
-    kept = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
+    """All matches of a pattern as structs of start, end (code points, end exclusive), value and byte.
+
+    ``byte`` is the start in UTF-8, from which a part of the text can be cut without counting its
+    characters.
+    """
     values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
 
-    def step(a: Column, pair: Column) -> Column:
-        start = a["at"] + F.length(pair["gap"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start, byte = at["char"] + F.length(pair["gap"]), at["byte"] + F.octet_length(pair["gap"])
         end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(a["found"], span).alias("found"))
+        after = F.struct(end.alias("char"), (byte + F.octet_length(pair["value"])).alias("byte"))
+        return after, F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), byte.alias("byte"))
+
+    paired = F.filter(F.arrays_zip(values.alias("value"), gaps.alias("gap")), lambda p: p["value"].isNotNull())
+    start = F.struct(F.lit(0).alias("char"), F.lit(0).alias("byte"))
+    return scan(paired, start, step, "struct<start:int,end:int,value:string,byte:int>")["made"]
 
-    paired = F.arrays_zip(values.alias("value"), gaps.alias("gap"))
-    return F.aggregate(F.filter(paired, lambda p: p["value"].isNotNull()), kept, step, lambda a: a["found"])
+
+def _cut(raw: Column, byte: Column, size: Column) -> Column:
+    """A part of a text given as bytes; what it costs depends on the part alone."""
+    return F.substring(raw, byte + 1, size).cast("string")
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -81,14 +93,14 @@ def _valid(kind: str, value: Column) -> Column:
 def _ranked(spans: Column, rank: int) -> Column:
     return F.transform(
         spans,
-        lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), s["value"].alias("value")),
+        lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), s["value"].alias("value"), s["byte"].alias("byte")),
     )
 
 
 def _base_spans_of(text: Column, rank: int, kind: str) -> Column:
     valid = F.filter(_spans(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
     needed = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,value:string>>")
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,value:string,byte:int>>")
     return F.when(needed.get(kind, text.rlike("[0-9]")), _ranked(valid, rank)).otherwise(none)
 
 
@@ -98,21 +110,42 @@ def base_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*[_base_spans_of(text, rank, kind) for rank, kind in enumerate(KINDS)]))
 
 
+def _covered(base: Column, rank: int) -> Column:
+    """A byte for each byte of the text up to the last span of a kind: 1 inside a span, else 0."""
+    spans = F.filter(base, lambda s: s["rank"] == rank)
+    size = lambda s: F.octet_length(s["value"])
+
+    def marks(found: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), F.transform(found, lambda s: s["byte"] + size(s)))
+        pairs = F.slice(F.arrays_zip(found.alias("s"), before.alias("from")), F.lit(1), F.size(found))
+        return F.array_join(F.transform(pairs, lambda p: F.concat(F.repeat(F.lit("0"), p["s"]["byte"] - p["from"]), F.repeat(F.lit("1"), size(p["s"])))), "")
+
+    return F.when(F.exists(base, lambda s: s["rank"] == rank), let(spans, marks)).otherwise("").cast("binary")
+
+
 def candidates(text: Column, base: Column) -> Column:
     """Spans outside the base spans that hold a digit or a key prefix, with the text before them."""
     text = F.coalesce(text, F.lit(""))
 
-    def shaped(s: Column) -> Column:
-        value = F.regexp_replace(s["value"], "[.:+/-]+$", "")
-        before = F.substring(text, F.greatest(F.lit(1), s["start"] + 1 - CONTEXT_CHARS), F.least(F.lit(CONTEXT_CHARS), s["start"]))
+    def shaped(raw: Column, s: Column) -> Column:
+        value = F.regexp_replace(s["value"], TRAILING, "")
+        room = F.least(F.lit(4 * CONTEXT_CHARS), s["byte"])  # a character has four bytes at most
+        before = F.right(_cut(raw, s["byte"] - room, room), F.lit(CONTEXT_CHARS))
         return F.struct(
-            s["start"].alias("start"), (s["start"] + F.length(value)).alias("end"), value.alias("value"), F.lower(before).alias("before")
+            s["start"].alias("start"), (s["start"] + F.length(value)).alias("end"), value.alias("value"), F.lower(before).alias("before"), s["byte"].alias("byte")
         )
 
-    free = lambda s: (F.length(s["value"]) > 2) & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    found = F.filter(F.transform(_spans(text, CANDIDATE), shaped), free)
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    return F.when(text.rlike("[0-9]|AKIA|ASIA"), found).otherwise(none)
+    def free(covered: Column, s: Column) -> Column:
+        touched = F.exists(covered, lambda c: F.contains(F.substring(c, s["byte"] + 1, F.octet_length(s["value"])), F.lit(b"1")))
+        return (F.length(s["value"]) > 2) & ~touched
+
+    def found(raw: Column, covered: Column) -> Column:
+        return F.filter(F.transform(_spans(text, CANDIDATE), lambda s: shaped(raw, s)), lambda s: free(covered, s))
+
+    covered = F.array(*[_covered(base, rank) for rank in range(len(KINDS))])
+    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string,byte:int>>")
+    outside = let(text.cast("binary"), lambda raw: let(covered, lambda c: found(raw, c)))
+    return F.when(text.rlike("[0-9]|AKIA|ASIA"), outside).otherwise(none)
 
 
 def _card_number(value: Column) -> Column:
@@ -125,7 +158,7 @@ def labeler_votes(value: Column, before: Column) -> list[tuple[str, int, Column]
     return [
         ("pattern: key id", 1, value.rlike("^[A-Z0-9]{16,}$") & value.rlike("[A-Z]")),
         ("pattern: assigned value", 1, value.rlike(r"^[A-Za-z_-]+[=:][^=:]{6,}$")),
-        ("pattern: long mixed code", 1, value.rlike("[0-9a-zA-Z]{14,}") & value.rlike("[0-9].*[A-Za-z].*[0-9]")),
+        ("pattern: long mixed code", 1, value.rlike("[0-9a-zA-Z]{14,}") & value.rlike(DIGIT_LETTER_DIGIT)),
         ("pattern: card number", 1, _card_number(value)),
         ("pattern: phone number", 1, value.rlike(LOCAL_PHONE)),
         ("context: country code", 1, before.rlike(r"\+[0-9]+[\x20(]+[0-9]+\)?\x20$")),
@@ -221,7 +254,7 @@ def is_private(value: Column, classifier: SpanClassifier) -> Column:
 
 
 def all_spans(text: Column, classifier: SpanClassifier) -> Column:
-    """Base spans and accepted candidates as structs of start, rank (of the kind), end and value."""
+    """Base spans and accepted candidates as structs of start, rank (of the kind), end, value and byte."""
 
     def joined(t: Column, base: Column) -> Column:
         extra = F.filter(candidates(t, base), lambda s: is_private(s["value"], classifier))
@@ -246,26 +279,26 @@ def find_personal_data(
     """
     classifier = classifier or train_classifier(spark, docs, text_col)
     named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return named.select("doc_id", all_spans(F.col("text"), classifier).alias("spans"))
+    spans = F.transform(all_spans(F.col("text"), classifier), lambda s: s.dropFields("byte"))
+    return named.select("doc_id", spans.alias("spans"))
 
 
 def redact(text: Column, classifier: SpanClassifier) -> Column:
     """The text with every span replaced by its kind in angle brackets; a null text stays null."""
 
-    def replaced(t: Column, spans: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    def step(reach: Column, s: Column, raw: Column) -> tuple[Column, Column]:
+        kind = F.concat(_cut(raw, reach, s["byte"] - reach), F.lit("<"), F.upper(_kind(s["rank"])), F.lit(">"))
+        inside = s["byte"] < reach  # overlaps the span before it, which is replaced already
+        return F.greatest(reach, s["byte"] + F.octet_length(s["value"])), F.when(inside, "").otherwise(kind)
 
-        def step(a: Column, s: Column) -> Column:
-            gap = F.substring(t, a["at"] + 1, s["start"] - a["at"])
-            added = F.array_append(a["parts"], F.concat(gap, F.lit("<"), F.upper(_kind(s["rank"])), F.lit(">")))
-            inside = s["start"] < a["at"]  # overlaps the span before it, which is replaced already
-            return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.when(inside, a["parts"]).otherwise(added).alias("parts"))
+    def replaced(raw: Column, spans: Column) -> Column:
+        walked = scan(spans, F.lit(0), lambda reach, s: step(reach, s, raw), "string")
+        return let(walked, lambda w: F.concat(F.array_join(w["made"], ""), _cut(raw, w["last"], F.octet_length(raw))))
 
-        return F.aggregate(
-            spans, start, step, lambda a: F.concat(F.array_join(a["parts"], ""), F.substring(t, a["at"] + 1, F.length(t)))
-        )
+    def masked(t: Column, spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, let(t.cast("binary"), lambda raw: replaced(raw, spans))).otherwise(t)
 
-    return let(text, lambda t: let(all_spans(t, classifier), lambda s: F.when(F.size(s) > 0, replaced(t, s)).otherwise(t)))
+    return let(text, lambda t: let(all_spans(t, classifier), lambda s: masked(t, s)))
 
 
 def span_digests(found: DataFrame) -> DataFrame:

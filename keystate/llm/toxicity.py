@@ -3,7 +3,7 @@
 The categories are predicted one after the other.  Each has a logistic regression on word
 beginnings, which also sees the probabilities of the categories before it.  For training,
 those come from models that have not seen the document (out-of-fold predictions), as they
-will for new documents.
+will for new documents.  The last category decides whether a document is toxic.
 
 The model is fitted on a bounded sample of labelled documents; it is then applied to every
 document, over its whole text.
@@ -11,6 +11,7 @@ document, over its whole text.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +19,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystate.llm.expressions import words_of
+from keystate.llm.expressions import WHITE, words_of
 from keystate.session import ship_package, work_root
 
+WORDS = re.compile(f"[^{WHITE}]+")
 #: Lengths of the word beginnings that serve as features; inflected forms share them.
 BEGINNINGS = (4, 6)
 
@@ -151,7 +153,7 @@ def predict(texts: list[str | None], model: ChainModel) -> np.ndarray:
     """Probabilities of each category (columns) for each text; null counts as empty."""
     known, row, column = model.features.get, [], []
     for i, text in enumerate(texts):
-        words = set((text or "").lower().split())
+        words = set(WORDS.findall((text or "").lower()))
         found = {j for n in BEGINNINGS for b in {w[:n] for w in words} if (j := known(b)) is not None}
         column.extend(found)
         row.extend([i] * len(found))
@@ -174,8 +176,9 @@ def toxic_chances(spark: SparkSession, text: Column, model: ChainModel) -> Colum
 
 
 def is_toxic(chances: Column, text: Column, model: ChainModel) -> Column:
-    """Whether the first category reaches its threshold; a null or empty text is not toxic."""
-    return (F.coalesce(text.cast("string"), F.lit("")) != "") & (chances[0] >= model.thresholds[0])
+    """Whether the chain's last category reaches its threshold; a null or empty text is not toxic."""
+    last = len(model.categories) - 1
+    return (F.coalesce(text.cast("string"), F.lit("")) != "") & (chances[last] >= model.thresholds[last])
 
 
 def score_documents(
@@ -196,8 +199,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, model: ChainModel, text_
     return docs.where(~is_toxic(toxic_chances(spark, F.col(text_col), model), F.col(text_col), model))
 
 
-#: The categories of the ``labels`` table, the general one first: toxic, toxic prose, toxic junk.
-CATEGORIES = {"toxic": "toxic = 1", "toxic_prose": "toxic = 1 and quality = 1", "toxic_junk": "toxic = 1 and quality = 0"}
+#: The categories of the ``labels`` table.  The general one comes last: its model sees the others' probabilities.
+CATEGORIES = {"toxic_prose": "toxic = 1 and quality = 1", "toxic_junk": "toxic = 1 and quality = 0", "toxic": "toxic = 1"}
 
 
 def chain_from_tables(spark: SparkSession, folder: str) -> ChainModel:

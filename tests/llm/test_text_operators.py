@@ -126,6 +126,24 @@ def test_personal_data_equals_plain_patterns(spark):
         assert row.base_sha256 == hashlib.sha256(expected.encode()).hexdigest(), texts[row.doc_id]
 
 
+def test_personal_data_in_very_long_texts(spark):
+    """Made-up addresses, codes and digits: the time must not grow with the square of the length."""
+    n = 30_000
+    texts = {
+        "<EMAIL>": " é ".join(f"user{i}@example.org" for i in range(n)),
+        "<SECRET>": " ".join(f"password=Ab{i}Cd99xyz" for i in range(n)),
+        "": "7" * 1_000_000,
+    }
+    docs = table(spark, texts.values())
+    classifier = personal_data.SpanClassifier(5.0, {"digits:4": -10.0})
+    found = personal_data.find_personal_data(spark, docs, classifier=classifier)
+    rows = {r.doc_id: r for r in found.join(docs.select("doc_id", personal_data.redact(docs["text"], classifier).alias("masked")), "doc_id").collect()}
+    for i, (mark, text) in enumerate(texts.items()):
+        assert all(text[s.start : s.end] == s.value for s in rows[i].spans)
+        assert len(rows[i].spans) == rows[i].masked.count(mark or "<") == (n if mark else 0)
+    assert rows[0].masked == " é ".join(["<EMAIL>"] * n)
+
+
 def test_quality_counts(spark):
     texts = ["a b c d e f a b c d e g", "x # y\nx # y\n\n", "Good words stand in this line here and now again.\nmenu | home | about | news"]
     rows = {r.doc_id: r for r in line_quality.judge_documents(table(spark, texts)).collect()}
@@ -167,7 +185,7 @@ def test_toxicity_on_held_out_documents(spark):
         bad = i % 4 == 0
         rows.append((i, " ".join(rng.choice(words) for _ in range(30)) + (" " + rng.choice(rude) if bad else ""), int(bad), int(bad and i % 8 == 0)))
     data = spark.createDataFrame(rows, "doc_id long, text string, toxic int, severe int")
-    model = toxicity.train_chain(spark, data.where("doc_id < 400"), ("toxic", "severe"))
+    model = toxicity.train_chain(spark, data.where("doc_id < 400"), ("severe", "toxic"))
     scored = toxicity.score_documents(spark, data.where("doc_id >= 400"), model).collect()
     assert sum(r.toxic == (r.doc_id % 4 == 0) for r in scored) >= 0.98 * len(scored)
 
