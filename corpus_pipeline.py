@@ -20,31 +20,46 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the classifier chain, trained on the folder's labels, does not hold to be toxic."""
+    """Documents that the classifier chain, trained on the folder's labels, does not hold to be toxic.
+
+    Null and empty texts stay, and repeated rows are judged each.
+    """
     return toxicity.without_toxic(spark, docs.select(*COLUMNS), toxicity.chain_from_tables(spark, folder))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that is linked by a similarity of 0.8 or more on five-word shingles."""
+    """One document of each group that is linked by a similarity of 0.8 or more on five-word shingles.
+
+    Null and empty texts link to nothing and stay; rows that share an id count as one document.
+    """
     return jaccard_join.one_of_each_group(spark, docs.select(*COLUMNS))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with personal data replaced by its kind, as in ``<EMAIL>``."""
+    """The documents with personal data replaced by its kind, as in ``<EMAIL>``; a null text stays null."""
     classifier = personal_data.train_classifier(spark, docs)
     masked = docs.select(*COLUMNS).withColumn("text", personal_data.redact(F.col("text"), classifier))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document as often as the weight of its source asks, at least once."""
-    return mixing.mix_sources(spark, docs, keep=COLUMNS).select(*COLUMNS)
+    """Every document as often as the weight of its source asks, at least once, in training order.
+
+    Read file by file, the table mixes the sources by their weights from its start to its end.
+    """
+    order = ["slot", "source", "block", "place"]
+    mixed = mixing.mix_sources(spark, docs, keep=COLUMNS)
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id and token ids of every document, with the vocabulary in the folder ``TOKENIZER_DIR``."""
+    """doc_id, token ids and the digest of the text decoded from them, in the order of ``docs``.
+
+    The vocabulary is in the folder ``TOKENIZER_DIR``.  A null text counts as empty.
+    """
     tokenizer = bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return bpe.encode_documents(docs, tokenizer, decode=False)
+    encoded = bpe.encode_documents(docs, tokenizer)
+    return encoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
