@@ -208,17 +208,26 @@ def _spans(changed: DataFrame, order: list[str]) -> DataFrame:
     return o.join(c, ["family", "person", "k"], "left")
 
 
-def membership_history_scd(spark: SparkSession, base: str) -> DataFrame:
-    """Validity-dated spans by record time: ``family, person, valid_from,
-    from_offset, valid_to``; written as a table merged by (family, person)."""
+HISTORY_SCHEMA = "family string, person string, valid_from timestamp, from_offset bigint, valid_to timestamp"
+
+
+def run_membership_history(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Merge the spans of all (family, person) pairs of the topic into the table at ``root``.
+
+    A rerun replaces the spans of the pairs that it finds and keeps those of all others.
+    """
     order = ["ts", "offset", "partition"]
     ch = m.with_changes(snapshots(spark, base), order)
     spans = _spans(ch, order).select(
         "family", "person", F.col("ts").alias("valid_from"), F.col("offset").alias("from_offset"), F.col("close_ts").alias("valid_to")
     )
-    root = fresh_dir(spark, "membership_history")
-    tables.upsert_merge(spark, root, spans, ["family", "person"], 1)
-    return tables.read_current(spark, root, "family string, person string, valid_from timestamp, from_offset bigint, valid_to timestamp")
+    tables.upsert_merge(spark, root, spans, ["family", "person"], (tables.current_version(spark, root) or 0) + 1)
+    return tables.read_current(spark, root, HISTORY_SCHEMA)
+
+
+def membership_history_scd(spark: SparkSession, base: str) -> DataFrame:
+    """Validity-dated spans by record time: ``family, person, valid_from, from_offset, valid_to``."""
+    return run_membership_history(spark, base, fresh_dir(spark, "membership_history"))
 
 
 def membership_intervals(spark: SparkSession, base: str) -> DataFrame:

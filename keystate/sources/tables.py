@@ -62,6 +62,11 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
     return reader.parquet(version_path(root, v))
 
 
+def read_version(spark: SparkSession, root: str, version: int, schema: str) -> DataFrame:
+    """One version of a table; version 0 is the empty table before the first."""
+    return spark.read.schema(schema).parquet(version_path(root, version)) if version else spark.createDataFrame([], schema)
+
+
 def publish(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as version ``version``; it becomes current when the commit succeeds."""
     path = version_path(root, version)

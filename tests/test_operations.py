@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from keystate.plans import membership, topics
+from keystate.plans import families, latest_product, membership, topics
 from keystate.sources import tables
 from keystate.sources.topics import read_topic
 from keystate.streaming.jobs import subscribe_latest
@@ -52,3 +52,33 @@ def test_backfill_switches_versions_and_keeps_the_previous(spark, small, tmp_pat
     assert first == second
     assert tables.current_version(spark, root) == 2
     assert sorted(d for d in os.listdir(root) if d.startswith("v=")) == [tables.version_path(root, v).rsplit("/", 1)[1] for v in (1, 2)]
+
+
+def test_a_broken_off_incremental_run_can_be_repeated(spark, small, tmp_path, monkeypatch):
+    left, right = (latest_product.valid_side(spark, small, t, f).checkpoint() for t, f in (("a_updates", "a"), ("b_updates", "b")))
+    cut = "ts < timestamp'2026-03-04 00:00:00'"
+    root = str(tmp_path)
+    latest_product.run_incremental(spark, left.where(cut), right.where(cut), root, 1)
+
+    def stop(*args, **kwargs):
+        raise OSError("broken off")
+
+    with monkeypatch.context() as patch:  # the state of run 2 is written, its table is not
+        patch.setattr(tables, "upsert_merge", stop)
+        try:
+            latest_product.run_incremental(spark, left.where(f"not {cut}"), right.where(f"not {cut}"), root, 2)
+        except OSError:
+            pass
+    latest_product.run_incremental(spark, left.where(f"not {cut}"), right.where(f"not {cut}"), root, 2)
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(tables.read_current(spark, f"{root}/table")) == rows(latest_product.product_table(left, right))
+
+
+def test_history_is_merged_into_the_existing_table(spark, small, tmp_path):
+    root, part = str(tmp_path / "history"), f"{tmp_path}/part"
+    read_topic(spark, small, "family_snapshots").where("offset < 20000").write.parquet(f"{part}/family_snapshots.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    first = rows(families.run_membership_history(spark, part, root))
+    second = rows(families.run_membership_history(spark, small, root))
+    assert first != second == rows(families.membership_history_scd(spark, small))
+    assert rows(families.run_membership_history(spark, small, root)) == second
