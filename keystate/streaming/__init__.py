@@ -1 +1 @@
-"""Structured Streaming jobs and per-key state processors."""
+"""Structured Streaming jobs and the steps they take per micro-batch."""
