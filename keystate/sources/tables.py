@@ -122,6 +122,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 def append_batch(rows: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write the rows of one micro-batch."""
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)  # few files per folder, however many tasks made the rows
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root}/batch_id={batch_id}")
 
 
