@@ -20,6 +20,8 @@ BUCKETS = 256
 #: Distances of the second and third byte of a triplet from its first.  Wide triplets depend on
 #: the text itself more than on the letter sequences that are common in its language.
 TRIPLETS = ((1, 3), (2, 5), (3, 7), (5, 11))
+#: Zero bytes after a text, so that a triplet starts at every byte of it, however short it is.
+_END = bytes(max(far for _, far in TRIPLETS))
 _TABLES = np.array([np.random.default_rng(k).permutation(256) for k in range(3)], dtype=np.uint8)
 #: Quartile differences of 0, 1, 2 and 3 steps count as these points.
 POINTS = np.array([0, 1, 3, 5])
@@ -29,20 +31,17 @@ UNLIKE_SHARE = 0.3
 
 def digest(text: str | None) -> str:
     """The fingerprint of one text; null counts as empty."""
-    raw = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
+    encoded = (text or "").encode("utf-8", "replace")
+    n = len(encoded)
+    raw = np.frombuffer(encoded + _END, dtype=np.uint8)
     counts = np.zeros(BUCKETS, dtype=np.int64)
     for near, far in TRIPLETS:
-        n = len(raw) - far
-        if n > 0:
-            hashed = _TABLES[0][raw[:n]] ^ _TABLES[1][raw[near : near + n]] ^ _TABLES[2][raw[far:]]
-            counts += np.bincount(hashed, minlength=BUCKETS)
-    if len(raw) <= max(far for _, far in TRIPLETS):  # too short for every triplet: single bytes by position
-        for i, b in enumerate(raw.tolist()):
-            counts[_TABLES[i % 3][b] ^ i] += 1
+        hashed = _TABLES[0][raw[:n]] ^ _TABLES[1][raw[near : near + n]] ^ _TABLES[2][raw[far : far + n]]
+        counts += np.bincount(hashed, minlength=BUCKETS)
     quartiles = np.quantile(counts, (0.25, 0.5, 0.75))
     codes = np.searchsorted(quartiles, counts, side="left").astype(np.uint8).reshape(-1, 4)
     packed = codes[:, 0] << 6 | codes[:, 1] << 4 | codes[:, 2] << 2 | codes[:, 3]
-    length = min(255, round(8 * np.log2(1 + len(raw))))
+    length = min(255, round(8 * np.log2(1 + n)))
     return f"{length:02x}{packed.astype(np.uint8).tobytes().hex()}"
 
 

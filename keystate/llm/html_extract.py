@@ -9,6 +9,8 @@ algorithm then finds the best labelling of the whole page.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -27,22 +29,33 @@ SILENT = frozenset("script style template noscript svg iframe title head textare
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a following one of the same set ends without an end tag.
 IMPLIED = ({"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"})
+#: Elements that say nothing about the text in them.
+PLAIN = frozenset("html body div span b i".split())
 _NAME = re.compile(r"[a-z]+")
 
 
 @dataclass
 class Leaf:
-    """A leaf block: its text, the open elements around it, and the share of text inside links."""
+    """A leaf block: its text, features of the open elements around it, its own block element and the share of text inside links."""
 
     text: str
-    around: tuple[tuple[str, tuple[str, ...]], ...]
+    around: frozenset[str]
+    block: str
     linked: float
 
 
 class _LeafParser(HTMLParser):
+    """Collects leaf blocks in time proportional to the page, however deep its elements nest.
+
+    Places in the stack of open elements are also kept by tag, and the features of all open
+    elements as counts, so that nothing walks the stack.
+    """
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open: list[tuple[str, set[str]]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.around: Counter[str] = Counter()
         self.leaves: list[Leaf] = []
         self.parts: list[str] = []
         self.silent = self.links = self.linked = 0
@@ -50,22 +63,35 @@ class _LeafParser(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.leaves.append(Leaf(text, tuple(self.open), min(1.0, self.linked / len(text))))
+            place = self.last_open(BLOCKS)
+            block = self.open[place][0] if place >= 0 else ""
+            self.leaves.append(Leaf(text, frozenset(self.around), block, min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
+    def push(self, tag: str, names: list[str]) -> None:
+        found = {f"name:{n}" for n in names} | (set() if tag in PLAIN else {f"in:{tag}"})
+        self.places[tag].append(len(self.open))
+        self.open.append((tag, found))
+        self.around.update(found)
+        self.silent += tag in SILENT
+        self.links += tag == "a"
+
     def pop_to(self, place: int) -> None:
-        for tag, _ in self.open[place:]:
+        for tag, found in self.open[place:]:
+            self.places[tag].pop()
+            for feature in found:
+                self.around[feature] -= 1
+                if not self.around[feature]:
+                    del self.around[feature]
             self.silent -= tag in SILENT
             self.links -= tag == "a"
         del self.open[place:]
 
-    def last_open(self, tags: set[str] | frozenset[str], within: frozenset[str] = frozenset()) -> int:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in tags:
-                return i
-            if self.open[i][0] in within:
-                break
-        return -1
+    def last_open(self, tags: Iterable[str], within: Iterable[str] = ()) -> int:
+        """The place of the innermost open element of ``tags``, or -1 if there is none inside the innermost of ``within``."""
+        last = lambda some: max((self.places[t][-1] for t in some if self.places.get(t)), default=-1)
+        place = last(tags)
+        return place if place > last(within) else -1
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -75,20 +101,17 @@ class _LeafParser(HTMLParser):
             if (place := self.last_open({"p"}, BLOCKS - {"p"})) >= 0:
                 self.pop_to(place)
             for alike in IMPLIED:
-                if tag in alike and (place := self.last_open(alike, frozenset({"ul", "ol", "dl", "table"}))) >= 0:
+                if tag in alike and (place := self.last_open(alike, ("ul", "ol", "dl", "table"))) >= 0:
                     self.pop_to(place)
         elif tag == "br":
             self.parts.append(" ")
         if tag not in EMPTY:
-            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            self.open.append((tag, tuple(_NAME.findall(names.lower()))))
-            self.silent += tag in SILENT
-            self.links += tag == "a"
+            self.push(tag, _NAME.findall(" ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.flush()
-        if (place := self.last_open({tag}, frozenset() if tag in BLOCKS else BLOCKS)) >= 0:
+        if (place := self.last_open({tag}, () if tag in BLOCKS else BLOCKS)) >= 0:
             self.pop_to(place)
 
     def handle_data(self, data):
@@ -108,9 +131,8 @@ def leaf_blocks(html: str | None) -> list[Leaf]:
 
 
 def leaf_features(leaf: Leaf) -> set[str]:
-    found = {f"in:{tag}" for tag, _ in leaf.around if tag not in ("html", "body", "div", "span", "b", "i")}
-    found |= {f"name:{n}" for _, names in leaf.around for n in names}
-    found.add(f"leaf:{next((t for t, _ in reversed(leaf.around) if t in BLOCKS), '')}")
+    found = set(leaf.around)
+    found.add(f"leaf:{leaf.block}")
     found.add(f"length:{min(8, len(leaf.text).bit_length())}")
     found.add(f"links:{round(3 * leaf.linked)}")
     found.add(f"ends:{leaf.text[-1] in '.!?:;\"'}")

@@ -15,7 +15,7 @@ from keystate.llm.expressions import WHITE_PATTERN, let, words_of
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
-#: Phrases that mark a line as boilerplate, in lower case.
+#: Phrases that mark a line as boilerplate, in lower case: English, German, French and Spanish.
 BOILERPLATE = (
     "licensed under",
     "this work is licensed",
@@ -29,6 +29,24 @@ BOILERPLATE = (
     "subscribe to our newsletter",
     "lorem ipsum",
     "click here",
+    "alle rechte vorbehalten",
+    "datenschutzerklärung",
+    "nutzungsbedingungen",
+    "wir verwenden cookies",
+    "newsletter abonnieren",
+    "hier klicken",
+    "tous droits réservés",
+    "politique de confidentialité",
+    "conditions générales d'utilisation",
+    "nous utilisons des cookies",
+    "abonnez-vous à notre newsletter",
+    "cliquez ici",
+    "todos los derechos reservados",
+    "política de privacidad",
+    "términos de uso",
+    "utilizamos cookies",
+    "suscríbete a nuestro boletín",
+    "haz clic aquí",
 )
 
 

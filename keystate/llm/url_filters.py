@@ -46,18 +46,18 @@ PREFIX_RULES = (
     UrlRule("block", "com/de/"),
 )
 
-#: Hosts named for gambling, adult or spam content, blocked where no prefix rule fits.
-BLOCKED_GLOBS = (
-    "*casino*/**",
-    "*casino*",
-    "*bets*/**",
-    "*bets*",
-    "*adult*/**",
-    "*adult*",
-    "*porn*/**",
-    "*porn*",
-    "*spam*/**",
-    "*spam*",
+
+def host_globs(word: str, joints: str = ".-") -> tuple[str, ...]:
+    """Globs for hosts that hold ``word`` as a whole name between ``joints``, with or without a path."""
+    return tuple(f"*{left}{word}{right}" for left in joints for right in ("", "/**", *(f"{joint}**" for joint in joints)))
+
+
+#: Hosts named for gambling, adult or spam content, blocked where no prefix rule fits.  The
+#: last two words also stand in harmless names (``adult-education``), so they count as whole labels only.
+BLOCKED_GLOBS = tuple(
+    glob
+    for word, joints in (("casino", ".-"), ("casinos", ".-"), ("bets", ".-"), ("betting", ".-"), ("porn", ".-"), ("adult", "."), ("spam", "."))
+    for glob in host_globs(word, joints)
 )
 
 

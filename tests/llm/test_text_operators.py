@@ -6,13 +6,14 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 
 from keystate.llm import bpe, jaccard_join, line_quality, mixing, personal_data, repeated_passages, toxicity, url_filters
 from keystate.llm.fingerprints import compare, digest
-from keystate.llm.html_extract import train_page_model
+from keystate.llm.html_extract import leaf_blocks, train_page_model
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string, node string, ids string"
 LONG = "word " * 20_000 + "x" * 50_000
@@ -152,6 +153,28 @@ def test_quality_counts(spark):
     assert rows[2].kept and rows[2].cleaned == texts[2].split("\n")[0]
 
 
+def test_quality_counts_equal_brute_force(spark):
+    rng = random.Random(12)
+    pieces = ["a", "b", "c#", "é", "$", "d", "\n", "\n", " ", "\t", "\u00a0", "e\r"]
+    texts = [" ".join(rng.choice(pieces[: rng.choice([3, 6, 12])]) for _ in range(rng.choice([0, 4, 9, 30, 120]))) for _ in range(150)]
+    words = lambda text: re.findall(r"[^\x20\x09-\x0D]+", text)
+    for r in line_quality.judge_documents(table(spark, texts)).collect():
+        text, w = texts[r.doc_id], words(texts[r.doc_id])
+        windows = [tuple(w[i : i + 5]) for i in range(len(w) - 4)]
+        repeated = {i + k for i, x in enumerate(windows) if windows.count(x) > 1 for k in range(5)}
+        lines = [x for x in text.split("\n") if words(x)]
+        assert (r.n_words, r.word_chars, r.n_symbols) == (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)))
+        assert (r.n_dup_lines, r.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
+        assert r.base_failed == (len(w) < 10 or 100 * len(repeated) > 20 * len(w)) and not (r.base_failed and r.kept)
+
+
+def test_boilerplate_lines_in_four_languages(spark):
+    body = "Diese Zeile hat genug Text und sie bleibt in jedem Fall stehen, denn sie sagt etwas."
+    notices = ["All rights reserved.", "Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados."]
+    rows = line_quality.judge_documents(table(spark, [f"{body}\n{notice}" for notice in notices])).collect()
+    assert [r.cleaned for r in rows] == [body] * 4 and all(r.kept for r in rows)
+
+
 def test_repeated_passages_keep_the_earliest(spark):
     passage = "This passage of many words stands in two texts. It has a second sentence of some length."
     texts = [f"First text here.\n{passage}", f"{passage}\nA text of its own with other words.", None]
@@ -215,6 +238,32 @@ def test_url_rules(spark):
     ]
 
 
+def test_hosts_are_blocked_by_whole_names(spark):
+    blocked = ["casino.net", "www.casino.net/a/b", "my-bets.net/", "adult.site.net", "shop.casino", "betting-tips.net"]
+    allowed = ["alphabets.com", "tibetsupport.net", "antispam.net", "adulteducation.net", "adult-education.net/x", "a.net/casino", "a.net/x.casino.y"]
+    pages = spark.createDataFrame([(i, f"http://{u}") for i, u in enumerate(blocked + allowed)], "page_id long, url string")
+    verdicts = [r.verdict for r in url_filters.judge_urls(spark, pages).orderBy("page_id").collect()]
+    assert verdicts == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
+def test_glob_automaton_equals_regular_expressions():
+    rng = random.Random(4)
+    word = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    globs = [word("aab/.?*", rng.randint(1, 9)) for _ in range(60)]
+    texts = ["", "é", *(word("ab/.", rng.randint(0, 12)) for _ in range(400))]
+    parts = {"**": "(?s:.*)", "*": "[^/]*", "?": "[^/]"}
+    patterns = [re.compile("".join(parts.get(t) or re.escape(t) for t in re.findall(r"\*\*|.", g))) for g in globs]
+    want = [next((i for i, p in enumerate(patterns) if p.fullmatch(t)), -1) for t in texts[2:]]
+    assert url_filters.GlobAutomaton(globs).first_match(texts)[2:].tolist() == want
+
+
+def test_short_texts_are_fingerprinted_like_long_ones():
+    import pandas as pd
+
+    near, far = compare(pd.Series([digest("hello worl")] * 2), pd.Series([digest("hello world!"), digest("quite other")]))
+    assert near > far and len({len(digest(t)) for t in (None, "", "a", "é" * 5, LONG)}) == 1
+
+
 def test_fingerprints_follow_the_share_of_change():
     import pandas as pd
 
@@ -232,6 +281,14 @@ def test_main_text_of_pages():
     assert model.main_text(None) == model.main_text("") == model.main_text("<script>var a</script>") == ""
 
 
+@pytest.mark.parametrize("tag", ["div", "font", "p", "li", "ul", "a"])
+def test_unclosed_tags_take_time_in_proportion(tag):
+    n = 50_000
+    started = time.monotonic()
+    leaves = leaf_blocks("".join(f"<{tag}>x" for _ in range(n)) + f"</b></{tag}>")
+    assert "".join(x.text for x in leaves).count("x") == n and time.monotonic() - started < 10
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs):
     vocabulary = bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     chain = toxicity.ChainModel(("toxic",), {}, (np.zeros(1),), (0.6,))
