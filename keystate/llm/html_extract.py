@@ -55,6 +55,7 @@ class _LeafParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, set[str]]] = []
         self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []
         self.around: Counter[str] = Counter()
         self.leaves: list[Leaf] = []
         self.parts: list[str] = []
@@ -63,14 +64,15 @@ class _LeafParser(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            place = self.last_open(BLOCKS)
-            block = self.open[place][0] if place >= 0 else ""
+            block = self.open[self.blocks[-1]][0] if self.blocks else ""
             self.leaves.append(Leaf(text, frozenset(self.around), block, min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
     def push(self, tag: str, names: list[str]) -> None:
         found = {f"name:{n}" for n in names} | (set() if tag in PLAIN else {f"in:{tag}"})
         self.places[tag].append(len(self.open))
+        if tag in BLOCKS:
+            self.blocks.append(len(self.open))
         self.open.append((tag, found))
         self.around.update(found)
         self.silent += tag in SILENT
@@ -79,6 +81,8 @@ class _LeafParser(HTMLParser):
     def pop_to(self, place: int) -> None:
         for tag, found in self.open[place:]:
             self.places[tag].pop()
+            if tag in BLOCKS:
+                self.blocks.pop()
             for feature in found:
                 self.around[feature] -= 1
                 if not self.around[feature]:
@@ -87,7 +91,7 @@ class _LeafParser(HTMLParser):
             self.links -= tag == "a"
         del self.open[place:]
 
-    def last_open(self, tags: Iterable[str], within: Iterable[str] = ()) -> int:
+    def last_open(self, tags: Iterable[str], within: Iterable[str]) -> int:
         """The place of the innermost open element of ``tags``, or -1 if there is none inside the innermost of ``within``."""
         last = lambda some: max((self.places[t][-1] for t in some if self.places.get(t)), default=-1)
         place = last(tags)
@@ -96,10 +100,10 @@ class _LeafParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.flush()
-            if tag == "body" and (place := self.last_open({"head"})) >= 0:
-                self.pop_to(place)
-            if (place := self.last_open({"p"}, BLOCKS - {"p"})) >= 0:
-                self.pop_to(place)
+            if tag == "body" and self.places.get("head"):
+                self.pop_to(self.places["head"][-1])
+            if self.blocks and self.open[self.blocks[-1]][0] == "p":
+                self.pop_to(self.blocks[-1])
             for alike in IMPLIED:
                 if tag in alike and (place := self.last_open(alike, ("ul", "ol", "dl", "table"))) >= 0:
                     self.pop_to(place)
@@ -111,8 +115,9 @@ class _LeafParser(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.flush()
-        if (place := self.last_open({tag}, () if tag in BLOCKS else BLOCKS)) >= 0:
-            self.pop_to(place)
+        places = self.places.get(tag)
+        if places and (tag in BLOCKS or not self.blocks or places[-1] > self.blocks[-1]):  # other tags end within their block
+            self.pop_to(places[-1])
 
     def handle_data(self, data):
         if not self.silent:
