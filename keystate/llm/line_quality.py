@@ -6,6 +6,8 @@ Everything is one projection of built-in functions: no shuffle, no Python on the
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +80,7 @@ def line_passes(line: Column, rules: LineRules) -> Column:
     marks = _count(line, r"[#*$%&|<>]|!!")
     separators = _count(line, r"[|»›·]")
     words = _count(line, r"[^\x20\x09-\x0D]+")
-    phrase = F.lower(line).rlike("|".join(rules.phrases))
+    phrase = let(F.lower(line), lambda x: reduce(or_, [x.contains(p) for p in rules.phrases], F.lit(False)))
     return ~(
         (marks > rules.punctuation_share * F.length(line))
         | ((separators >= rules.separators) & (separators * rules.words_per_separator >= words))
