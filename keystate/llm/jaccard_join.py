@@ -44,6 +44,7 @@ class JoinSettings:
 
     ``leaf_docs`` and ``leaf_shingles`` bound a region that is joined in one task; larger
     ones are divided by ``pivots`` pivots, ``levels`` times at most, and then in tiles.
+    Regions that pivots cannot part are cut into tiles at once.
     """
 
     words: int = 5
@@ -281,12 +282,12 @@ def _weights(members: DataFrame, settings: JoinSettings) -> DataFrame:
     return sums.withColumn("small", (F.col("docs") <= settings.leaf_docs) & (F.col("total") <= settings.leaf_shingles))
 
 
-def _divide(members: DataFrame, weights: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Deals the documents of large regions to the regions of their pivots, border documents to several.
+def _deal(members: DataFrame, weights: DataFrame, settings: JoinSettings) -> DataFrame:
+    """node, region and part: deals the documents of large regions to their pivots, border documents to several.
 
     With ``reach`` as the largest distance of linked documents, a pivot holds what lies
     within ``1 - 2 * reach`` of it, and the window around that.  Documents that are farther
-    from all pivots form one more region, of which a partner nearer to a pivot is no part:
+    from all pivots form one more part, of which a partner nearer to a pivot is no part:
     the two meet in the window of that pivot.
     """
     drawn = F.pmod(F.xxhash64("node", "region"), F.lit(settings.pivots))
@@ -300,19 +301,28 @@ def _divide(members: DataFrame, weights: DataFrame, settings: JoinSettings) -> D
 
     def deal(docs: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
         if docs.empty:
-            return pd.DataFrame({"node": [], "region": [], "shingles": [], "size": []})
+            return pd.DataFrame({"node": [], "region": [], "part": []})
         distance = pivot_distances(_shingles(docs["shingles"]), _shingles(around["around"]))
         nearest = distance.min(axis=1, keepdims=True)
         held = distance <= np.minimum(nearest + 2 * reach, 1 - reach) + 1e-9
         row, column = np.nonzero(np.hstack([held, nearest > 1 - 2 * reach]))
         names = [f"{docs['region'].iloc[0]}/{k}" for k in [*around["number"], "far"]]
         dealt = docs.iloc[row]
-        return pd.DataFrame(
-            {"node": dealt["node"].array, "region": [names[c] for c in column], "shingles": dealt["shingles"].array, "size": dealt["size"].array}
-        )
+        return pd.DataFrame({"node": dealt["node"].array, "region": dealt["region"].array, "part": [names[c] for c in column]})
 
     grouped = left.groupBy("region", "chunk").cogroup(right.groupBy("at_region", "at_chunk"))
-    return grouped.applyInPandas(deal, members.select("node", "region", "shingles", "size").schema)
+    node = members.schema["node"].dataType.simpleString()
+    return grouped.applyInPandas(deal, f"node {node}, region string, part string")
+
+
+def _parted(dealt: DataFrame, weights: DataFrame) -> DataFrame:
+    """The regions whose parts take at most half the comparisons of the whole.
+
+    Near copies of one text lie within reach of every pivot, so each part would hold nearly all of them.
+    """
+    parts = dealt.groupBy("region", "part").agg(F.count("*").cast("double").alias("n"))
+    work = parts.groupBy("region").agg(F.sum(F.col("n") * F.col("n")).alias("work"))
+    return work.join(weights, "region").where(2 * F.col("work") <= F.col("docs") * F.col("docs")).select("region")
 
 
 def _tile(members: DataFrame, weights: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -380,8 +390,12 @@ def similar_documents(
         rest = members.join(large.select("region"), "region", "left_semi")
         if level == settings.levels:
             leaves.append(_tile(rest, large, settings))
-        else:
-            members = _divide(rest, large, settings).checkpoint()
+            break
+        dealt = _deal(rest, large, settings).checkpoint()
+        parted = _parted(dealt, large).checkpoint()
+        leaves.append(_tile(rest.join(parted, "region", "left_anti"), large, settings))
+        parts = dealt.join(parted, "region", "left_semi")
+        members = rest.join(parts, ["node", "region"]).select("node", F.col("part").alias("region"), "shingles", "size").checkpoint()
     links = None
     for leaf in leaves:
         found = _join_regions(leaf.select("node", "region", "shingles", "size"), settings)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from dataclasses import replace
+
 import numpy as np
 
 from keystate.llm import jaccard_join, mixing, personal_data, toxicity
@@ -33,6 +36,27 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4, 5, 6, 7]
 
 
+def test_near_copies_are_compared_in_few_regions(spark, monkeypatch):
+    """Pivots cannot part near copies of one text; dealing them to all pivots again and again multiplies them."""
+    rng = random.Random(5)
+    texts = []
+    for _ in range(60):
+        words = [f"w{i}" for i in range(120)]
+        words[rng.randrange(120)] = "other"
+        texts.append(" ".join(words))
+    compared = []
+    join = jaccard_join._join_regions
+
+    def counted(members, settings):
+        compared.append(members.count())
+        return join(members, settings)
+
+    monkeypatch.setattr(jaccard_join, "_join_regions", counted)
+    settings = replace(jaccard_join.JoinSettings(), leaf_docs=20)
+    assert [r.doc_id for r in jaccard_join.one_of_each_group(spark, table(spark, texts), settings).collect()] == [0]
+    assert sum(compared) <= 60 * 6  # six chunks, each of which meets every other
+
+
 def test_masked_texts_keep_everything_else(spark):
     none = personal_data.SpanClassifier(-30.0, {})
     docs = table(spark, ["é me@x.org, +1 (988) 555-2485 and 10.0.0.1!", None, "", "nothing here"])
