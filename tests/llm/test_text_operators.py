@@ -60,6 +60,18 @@ def test_jaccard_groups_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_only_regions_that_pivots_can_part_are_divided(spark):
+    rng = random.Random(5)
+    near = [[*range(rng.randrange(3), 200)] for _ in range(60)]  # all within reach of each other
+    apart = [[*range(1000 * (i % 6) + i // 6, 1000 * (i % 6) + 200)] for i in range(60)]  # six unlike groups
+    rows = [(i, region, s, len(s)) for region, sets in (("near", near), ("apart", apart)) for i, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "node long, region string, shingles array<long>, size int")
+    settings = jaccard_join.JoinSettings(words=3, percent=90, leaf_docs=20)
+    weights = jaccard_join._weights(members, settings)
+    dealt = jaccard_join._deal(members, weights, settings)
+    assert [r.region for r in jaccard_join._parted(dealt, weights).collect()] == ["apart"]
+
+
 def test_pairs_at_the_threshold_link_at_every_size(spark):
     """Two windows of one word sequence: exactly as similar as needed, or one shingle short of it."""
     rng = random.Random(5)
