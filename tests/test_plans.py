@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from keystate.operators import membership as m
 from keystate.plans import families, latest_product, membership, text_join, topics
 
 BATCH_JOBS = [
@@ -49,3 +50,15 @@ def test_segmented_plans_have_no_cartesian(spark, small, job):
     plan = plan_text(job(spark, small))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+@pytest.mark.parametrize("job", [membership.changelog, membership.final_state], ids=lambda f: f.__name__)
+def test_member_sets_do_not_travel_with_the_rows_of_every_person(spark, small, job, monkeypatch):
+    """Once a row stands for one person of a snapshot, it names the snapshot and leaves its set behind."""
+    seen = []
+    for name in ("running", "latest_by"):
+        call = getattr(m, name)
+        monkeypatch.setattr(m, name, lambda df, *args, call=call: seen.append(df.schema) or call(df, *args))
+    job(spark, small)
+    per_person = [s for s in seen if "person" in s.names]
+    assert per_person and not any("array" in s.simpleString() for s in per_person)
