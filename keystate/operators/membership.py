@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from keystate.operators.latest import latest_by
 from keystate.operators.ordering import order_struct
 from keystate.operators.scan import Running, running
+from keystate.session import written
 
 
 def with_previous(snapshots: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
@@ -57,9 +58,17 @@ def with_changes(snapshots: DataFrame, order_cols: list[str] | None = None) -> D
 
 def with_ordered_changes(snapshots: DataFrame) -> DataFrame:
     """:func:`with_changes` by arrival, and ``ord``, the global arrival order
-    ``(arrival, partition, offset)``, from one scan."""
+    ``(arrival, partition, offset)``, from one scan.
+
+    ``replaced`` tells whether the family's next snapshot is no older.  It then has a newer row
+    for every member of this one: a row for those who stayed, a tombstone for those who left.
+    """
     arrival = Running("arrival", "max", F.col("ts"))
-    return _changes(_with_previous(snapshots, ["offset", "partition"], [arrival])).withColumn("ord", order_struct())
+    after = Running("_next", "next", F.struct("ts", "partition", "offset"))
+    changed = _changes(_with_previous(snapshots, ["offset", "partition"], [arrival, after])).withColumn("ord", order_struct())
+    next_ord = F.struct(F.greatest("arrival", "_next.ts").alias("arrival"), "_next.partition", "_next.offset")
+    newer = F.struct(F.col("_next.ts").alias("ts"), next_ord.alias("ord")) > F.struct("ts", "ord")
+    return changed.withColumn("replaced", F.col("_next").isNotNull() & newer).drop("_next")
 
 
 def _changes(walked: DataFrame) -> DataFrame:
@@ -93,9 +102,11 @@ def kept_places(changed: DataFrame) -> DataFrame:
     """Stage 2 merge: per (person, family) the surviving row's ``ts``, ``ord`` and ``tombstone``.
 
     The survivor has the greatest ``ts``; among equal times the later row in
-    arrival order wins.  Input comes from :func:`with_ordered_changes`.
+    arrival order wins.  Input comes from :func:`with_ordered_changes`; members of
+    replaced snapshots get no row, since none of these could survive.
     """
-    rows = snapshot_rows(changed, ["ord"]).drop("members")
+    left = changed.withColumn("members", F.when(F.col("replaced"), F.array().cast("array<string>")).otherwise(F.col("members")))
+    rows = snapshot_rows(left, ["ord"]).drop("members")
     return latest_by(rows, ["person", "family"], ["ts", "ord"], ["tombstone"])
 
 
@@ -111,7 +122,7 @@ def with_sets(places: DataFrame, sets: DataFrame) -> DataFrame:
 
 def last_write_wins(snapshots: DataFrame) -> DataFrame:
     """Both stages: ``person, family, ts, ord, members`` of the surviving rows, tombstones included."""
-    changed = with_ordered_changes(snapshots).select("family", "ts", "members", "removed", "ord").checkpoint()
+    changed = written(with_ordered_changes(snapshots).select("family", "ts", "members", "removed", "ord", "replaced"))
     return with_sets(kept_places(changed), changed).drop("tombstone")
 
 
@@ -133,7 +144,8 @@ def membership_changelog(rows: DataFrame, sets: DataFrame, asked: Column | None
     query points are unioned with the rows themselves, and one running ``max``
     per (person, family) in arrival order yields the stored row at each point.
     The member sets are looked up last, and the query points of a snapshot are
-    grouped back into one record per row in one place, where its set repeats.
+    grouped back into one record per row in one place.  The snapshot's own set, part
+    of most of its records, joins them only there.
     The work is proportional to the output (rows times the person's families),
     with no per-person collection of history.
     """
@@ -141,19 +153,30 @@ def membership_changelog(rows: DataFrame, sets: DataFrame, asked: Column | None
     facts = rows.select("person", "family", "ord", F.lit(0).alias("is_query"), "ts", "tombstone")
     joined = rows.groupBy("person", "family").agg(F.min("ord").alias("first_ord"))
     events = rows if asked is None else rows.where(asked)
-    queries = events.select("person", F.col("ord").alias("q_ord"), *carry).join(joined, "person").where(F.col("first_ord") <= F.col("q_ord"))
-    queries = queries.select("person", "family", F.col("q_ord").alias("ord"), F.lit(1).alias("is_query"), *carry)
+    queries = events.select("person", F.col("ord").alias("q_ord"), F.col("family").alias("q_family"), *carry).join(joined, "person").where(F.col("first_ord") <= F.col("q_ord"))
+    queries = queries.select("person", "family", F.col("q_ord").alias("ord"), F.lit(1).alias("is_query"), (F.col("family") == F.col("q_family")).alias("own"), *carry)
     stored = F.when(F.col("is_query") == 0, F.struct("ts", "ord", "tombstone"))
     scanned = running(
         facts.unionByName(queries, allowMissingColumns=True), ["person", "family"], ["ord", "is_query"], F.unix_micros("ord.arrival"),
         [Running("kept", "max", stored)],
     )
-    found = scanned.where(F.col("is_query") == 1).select("person", F.col("ord").alias("at"), "kept.ord", "kept.tombstone", *carry)
-    found = with_sets(found, sets).select(F.col("at.partition").alias("partition"), F.col("at.offset").alias("offset"), "at", "person", "members", *carry)
-    return (
-        found.repartition("partition", "offset")
+    # Tombstones add nothing to a list; the row of the snapshot's own family stays, so that no record is lost.
+    found = scanned.where((F.col("is_query") == 1) & (F.col("own") | ~F.col("kept.tombstone")))
+    found = with_sets(found.select("person", F.col("ord").alias("at"), "kept.ord", "kept.tombstone", *carry), sets)
+    here = F.col("ord") == F.col("at")
+    listed = found.select(
+        F.col("at.partition").alias("partition"), F.col("at.offset").alias("offset"), "at", "person",
+        F.when(~here, F.col("members")).alias("members"), (here & ~F.col("tombstone")).alias("here"), *carry,
+    )
+    records = (
+        listed.repartition("partition", "offset")
         .groupBy("partition", "offset", F.col("person").alias("id"))
-        .agg(F.sort_array(F.collect_list("members")).alias("family_states"), F.max("at.arrival").alias("arrival"), *[F.max(c).alias(c) for c in carry])
+        .agg(F.collect_list("members").alias("others"), F.max("here").alias("here"), F.max("at.arrival").alias("arrival"), *[F.max(c).alias(c) for c in carry])
+    )
+    own_sets = sets.select("ord.partition", "ord.offset", F.array("members").alias("_own"))
+    states = F.when(F.col("here"), F.concat("others", "_own")).otherwise(F.col("others"))
+    return records.join(own_sets, ["partition", "offset"], "left").select(
+        "partition", "offset", "id", F.sort_array(states).alias("family_states"), "arrival", *carry
     )
 
 

@@ -52,6 +52,21 @@ def test_chunks_stay_bounded_when_the_same_time_span_holds_more(spark):
         assert scan._chunked(rows, 100).where("_chunk is null").count() == 0
 
 
+def test_only_keys_with_too_many_rows_are_cut(spark):
+    rows = spark.range(3_000).select(F.struct(F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id") % 50)).alias("_key"), F.col("id").alias("_at"))
+    chunks = scan._chunked(rows, 100).groupBy("_key").agg(F.countDistinct("_chunk").alias("n"))
+    assert {r["_key"][0] for r in chunks.where("n > 1").collect()} == {-1}
+
+
+def test_next_gives_the_following_row_across_chunks(spark):
+    df = spark.createDataFrame(_rows(), "k string, partition int, offset bigint, v int")
+    along = Window.partitionBy("k").orderBy("offset", "partition")
+    want = df.select("*", F.lead(F.struct("offset", "v")).over(along).alias("n"))
+    for rows_per_chunk in (17, scan.ROWS_PER_CHUNK):
+        got = running(df, ["k"], ["offset", "partition"], F.col("offset"), [Running("n", "next", F.struct("offset", "v"))], rows_per_chunk)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_an_empty_input_gives_no_rows(spark):
     df = spark.createDataFrame([], "k string, offset bigint")
     assert running(df, ["k"], ["offset"], F.col("offset"), [Running("n", "count", F.lit(1))]).collect() == []
