@@ -284,7 +284,8 @@ def json_field_profile(spark: SparkSession, base: str) -> DataFrame:
     named = F.when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object")
     for variant, name in JSON_TYPES.items():
         named = named.when(kind == variant, name)
-    each = objects.select("topic", "timestamp", F.explode("fields").alias("field"))
+    # For a plain explode the optimizer adds a filter that parses every value a second time.
+    each = objects.select("topic", "timestamp", F.explode_outer("fields").alias("field")).where("field is not null")
     return each.groupBy("topic", F.col("field.key").alias("field"), named.otherwise("number").alias("type")).agg(
         F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
     )

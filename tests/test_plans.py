@@ -45,6 +45,11 @@ def test_raw_column_filter_reaches_the_scan(spark, small):
     assert "PushedFilters: [IsNotNull(timestamp), LessThan(timestamp" in plan_text(decoded)
 
 
+def test_the_field_profile_parses_each_value_twice_at_most(spark, small):
+    """Once to see that it is one object, and once for its fields."""
+    assert topics.json_field_profile(spark, small)._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 2 * 5
+
+
 @pytest.mark.parametrize("job", [latest_product.latest_pair_product, latest_product.changelog_rows, membership.changelog], ids=lambda f: f.__name__)
 def test_segmented_plans_have_no_cartesian(spark, small, job):
     plan = plan_text(job(spark, small))
