@@ -70,3 +70,15 @@ def test_next_gives_the_following_row_across_chunks(spark):
 def test_an_empty_input_gives_no_rows(spark):
     df = spark.createDataFrame([], "k string, offset bigint")
     assert running(df, ["k"], ["offset"], F.col("offset"), [Running("n", "count", F.lit(1))]).collect() == []
+
+
+def test_longer_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 500)
+    most = []
+    for n in (8_000, 32_000):
+        # Every tenth row has the same key, which is cut; all other keys are rare.
+        df = spark.range(n).select(F.when(F.col("id") % 10 == 0, -1).otherwise(F.col("id") % (n // 8)).alias("k"), F.col("id").alias("offset"))
+        for rows_per_chunk in (100, scan.ROWS_PER_CHUNK):
+            got = running(df.where("k >= 0 or offset % 200 = 0"), ["k"], ["offset"], F.col("offset"), [Running("n", "count", F.lit(1))], rows_per_chunk)
+            most.append(got.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+    assert max(most) <= 2 * 500
