@@ -32,6 +32,14 @@ def test_a_late_snapshot_does_not_replace_the_one_before_it(spark):
     assert {r.person: r.members for r in kept} == {"a": ["a", "b"], "b": ["a", "b"], "c": ["a", "c"]}
 
 
+def test_only_sets_that_can_survive_are_looked_up(spark, monkeypatch):
+    looked_up = []
+    monkeypatch.setattr(m, "with_sets", lambda places, sets, call=m.with_sets: looked_up.append(sets.count()) or call(places, sets))
+    kept = m.last_write_wins(_snapshots(spark, [*range(49), 40], [["a", "b"]] * 49 + [["a"]])).collect()
+    assert looked_up == [2]  # the newest snapshot, and the late one that came last
+    assert {r.person: r.members for r in kept} == {"a": ["a", "b"], "b": ["a", "b"]}
+
+
 def test_the_stream_stores_each_member_set_once(spark, small, tmp_path):
     root = str(tmp_path)
     jobs._await(jobs.start_membership_index(jobs.topic_stream(spark, small, "family_snapshots"), root, sink=lambda records, batch_id: None))
