@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from keystate.operators import membership as m
+from keystate.plans import membership
 from keystate.sources.tables import read_batches
 from keystate.streaming import jobs
 
@@ -40,6 +41,15 @@ def test_only_sets_that_can_survive_are_looked_up(spark, monkeypatch):
     assert {r.person: r.members for r in kept} == {"a": ["a", "b"], "b": ["a", "b"]}
 
 
+def test_the_audit_seeks_the_newest_snapshot_among_few(spark, monkeypatch):
+    sought = []
+    monkeypatch.setattr(membership, "snapshots", lambda *_: _snapshots(spark, [*range(49), 40], [["a", "b"]] * 48 + [["b"], ["a", "c"]]))
+    monkeypatch.setattr(m, "current_sets", lambda df, call=m.current_sets: sought.append(df.count()) or call(df))
+    found = membership.stale_membership_audit(spark, "").collect()
+    assert sought == [2]
+    assert [(r.person, r.kind) for r in found] == [("c", "stale")]
+
+
 def test_the_stream_stores_each_member_set_once(spark, small, tmp_path):
     root = str(tmp_path)
     jobs._await(jobs.start_membership_index(jobs.topic_stream(spark, small, "family_snapshots"), root, sink=lambda records, batch_id: None))
