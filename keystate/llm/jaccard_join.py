@@ -36,6 +36,7 @@ POSTINGS_A_BUCKET = 2_000_000
 FREQUENT_SHINGLES = 1 << 16
 TOP_COUNT = (1 << 15) - 1
 FILTER_BITS = 1 << 23
+SETS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,40 @@ class Sets:
         return np.add.reduceat(hits, self.end[low:high] - self.size[low:high] - first)
 
 
+class Overlaps:
+    """Counts what some sets share with many others.
+
+    Shingles that a tenth of the sets hold are columns of a matrix, whose products count them.
+    Of every other shingle the few holders are listed.  Near copies of one text thus take
+    time for their differences, not for all that they share.
+    """
+
+    def __init__(self, layout: Sets):
+        self.layout, self.n = layout, len(layout.size)
+        owner = np.repeat(np.arange(self.n), layout.size)
+        common = layout.seen >= max(2, self.n / 10)
+        often = common[layout.flat]
+        self.matrix = np.zeros((self.n, int(common.sum())), dtype=np.float32)
+        self.matrix[owner[often], (np.cumsum(common) - 1)[layout.flat[often]]] = 1
+        self.rare = ~common
+        listed = self.rare[layout.flat]
+        self.holders = owner[listed][np.argsort(layout.flat[listed], kind="stable")]
+        self.count = np.where(self.rare, layout.seen, 0)
+        self.first = np.cumsum(self.count) - self.count
+
+    def shared(self, rows: np.ndarray, low: int, high: int) -> np.ndarray:
+        """Number of shingles that each set of ``rows`` shares with each of the sets from ``low`` to ``high``."""
+        result = (self.matrix[rows] @ self.matrix[low:high].T).astype(np.int64)
+        for at, i in enumerate(rows):
+            members = self.layout.members(i)
+            members = members[self.rare[members]]
+            if len(members):
+                count = self.count[members]
+                places = np.arange(count.sum()) + np.repeat(self.first[members] - np.cumsum(count) + count, count)
+                result[at] += np.bincount(self.holders[places], minlength=self.n)[low:high]
+        return result
+
+
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """A group number for each (non-empty) set; sets that are linked, directly or through others, share it.
 
@@ -92,18 +127,23 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     shared = layout.shared(pivot, 0, n)
     distance = 1 - shared / (layout.size + layout.size[pivot] - shared)
     order = np.argsort(distance, kind="stable")
-    distance, layout = distance[order], Sets([sets[i] for i in order])
+    distance, shared, layout = distance[order], shared[order], Sets([sets[i] for i in order])
+    group[100 * shared >= percent * (layout.size + layout.size[0] - shared)] = 0
     reach = 1 - percent / 100 + 1e-9
     near = np.searchsorted(distance, distance - reach, side="left")
     far = np.searchsorted(distance, distance + reach, side="right")
-    for i in range(n):
-        if i and group[i] == group[0]:
-            continue  # linked to the pivot's group: partners outside of it find this set
-        low, high = int(near[i]), int(far[i])
-        common = layout.shared(i, low, high)
-        linked = np.flatnonzero(100 * common >= percent * (layout.size[low:high] + layout.size[i] - common)) + low
-        merged = np.unique(group[linked])
-        group[np.isin(group, merged)] = merged[0]
+    left = np.flatnonzero(group)
+    overlaps = Overlaps(layout) if len(left) else None
+    while len(left):
+        rows, left = left[:SETS_AT_ONCE], left[SETS_AT_ONCE:]
+        low, high = int(near[rows].min()), int(far[rows].max())
+        common = overlaps.shared(rows, low, high)
+        linked = 100 * common >= percent * (layout.size[rows, None] + layout.size[low:high] - common)
+        for found in linked:
+            merged = group[low:high][found]
+            if (merged != merged[0]).any():
+                group[np.isin(group, merged)] = merged.min()
+        left = left[group[left] != 0]  # linked to the pivot's group: partners outside of it find these sets
     result = np.empty(n, dtype=np.int64)
     result[order] = group
     return result

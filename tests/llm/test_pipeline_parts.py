@@ -57,6 +57,23 @@ def test_near_copies_are_compared_in_few_regions(spark, monkeypatch):
     assert sum(compared) <= 60 * 6  # six chunks, each of which meets every other
 
 
+def test_near_copies_are_counted_together(monkeypatch):
+    """Copies that are too far from each other to link take no pass over the whole region each."""
+    rng = np.random.default_rng(5)
+    text = np.arange(400)
+    sets = [np.union1d(text[rng.random(400) > rng.choice([0.02, 0.1])], rng.integers(400, 3000, 8)).astype(np.uint64) for _ in range(300)]
+    passes = []
+    monkeypatch.setattr(jaccard_join.Sets, "shared", lambda *args, call=jaccard_join.Sets.shared: passes.append(1) or call(*args))
+    found = jaccard_join.linked_groups(sets, 90)
+    assert len(passes) == 1
+    held = np.array([np.isin(np.arange(3000), s) for s in sets], dtype=int)
+    common, size = held @ held.T, held.sum(axis=1)
+    reached = linked = 100 * common >= 90 * (size[:, None] + size - common)
+    while ((further := reached @ linked) != reached).any():
+        reached = further
+    assert ((found[:, None] == found) == reached).all() and 1 < len(set(found)) < 300
+
+
 def test_masked_texts_keep_everything_else(spark):
     none = personal_data.SpanClassifier(-30.0, {})
     docs = table(spark, ["é me@x.org, +1 (988) 555-2485 and 10.0.0.1!", None, "", "nothing here"])
