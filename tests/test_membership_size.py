@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from keystate.operators import membership as m
+from keystate.operators import membership as m, scan
 from keystate.plans import membership
 from keystate.sources.tables import read_batches
 from keystate.streaming import jobs
@@ -41,6 +41,14 @@ def test_only_sets_that_can_survive_are_looked_up(spark, monkeypatch):
     assert {r.person: r.members for r in kept} == {"a": ["a", "b"], "b": ["a", "b"]}
 
 
+def test_the_records_of_a_long_topic_are_grouped_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
+    changed = m.with_ordered_changes(_snapshots(spark, range(200), [["a", "b"]] * 200))
+    records = m.membership_changelog(m.snapshot_rows(changed, ["ord"]).drop("members"), changed)
+    assert "16), REPARTITION_BY_NUM" in records._jdf.queryExecution().executedPlan().toString()  # four rows for each of the 400 records
+    assert records.count() == 400
+
+
 def test_the_audit_seeks_the_newest_snapshot_among_few(spark, monkeypatch):
     sought = []
     monkeypatch.setattr(membership, "snapshots", lambda *_: _snapshots(spark, [*range(49), 40], [["a", "b"]] * 48 + [["b"], ["a", "c"]]))
